@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions import columns as C
 from stockpulse.sources import schemas
 from stockpulse.sources.landed import PAGE_KEY, distinct_documents
+from stockpulse.sources.pages import parse_page
 
 BUILD_LINES_COLUMNS = ["date", "item_id", "item_name", "quantity"]
 SHIPMENT_LINES_COLUMNS = ["date", "item_id", "item_name", "quantity"]
@@ -110,8 +111,8 @@ def latest_attempts(pages: DataFrame) -> DataFrame:
 
 
 def parse_work_order_pages(pages: DataFrame) -> DataFrame:
-    """Parse raw work-order bodies into the page envelope column ``page``."""
-    return pages.withColumn("page", F.from_json("body", schemas.WORK_ORDER_PAGE))
+    """Parse raw work-order bodies into the envelope column ``page`` (NULL if unparsable)."""
+    return pages.withColumn("page", parse_page("body", schemas.WORK_ORDER_DOC))
 
 
 def work_order_documents(workorder_pages: DataFrame) -> DataFrame:
