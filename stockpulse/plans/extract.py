@@ -39,7 +39,7 @@ def require_entity_pages_ok(spark: SparkSession, root: str, entity: str) -> None
 def _extract(spark: SparkSession, root: str, entity: str, table: str, lines: DataFrame,
              out: str | None) -> DataFrame:
     require_entity_pages_ok(spark, root, entity)
-    return storage.replace_table(spark, lines, table, out)
+    return storage.replace_table(spark, lines, table, out or storage.tables_dir(spark, root))
 
 
 def extract_sales_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

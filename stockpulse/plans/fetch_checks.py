@@ -99,3 +99,6 @@ SELECT l.entity, l.pass_id, l.start, l.count AS reported,
        coalesce(l.count = coalesce(d.landed, 0), false) AS matches
 FROM latest l LEFT JOIN landed d USING (entity, pass_id, start)
 WHERE l.status = 'ok'"""
+
+# The page-log part of the attempt checks (what the page-check stream converges to).
+STREAM_PAGE_CHECK_SQL = CHECK_PAGES_SQL + "\nWHERE entity <> 'workorder'"

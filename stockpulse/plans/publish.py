@@ -27,15 +27,25 @@ OUTBOX_DIR_KEY = "spark.stockpulse.outbox.dir"
 
 def compute_points(src: Landed, categories: Sequence[str] = metrics.DEFAULT_CATEGORIES,
                    include_closed: bool = False) -> DataFrame:
-    """All series as points, each line table scanned and reduced once."""
+    """All series as points, each line table scanned and reduced once.
+
+    The reduced tables and the item dimension are checkpointed to the shared
+    checkpoint folder: each feeds several series, and without this every
+    series would rescan and re-reduce its source (the series prune different
+    columns, so their shuffles are not reused).  Their size is bounded by
+    days x departments x items, not by the number of orders.
+    """
+    storage.checkpoint_dir(src.spark)
     reduced = {
         "sales": metrics.preaggregate_sales(src.sales_lines),
         "builds": metrics.preaggregate_item_lines(src.build_lines),
         "shipments": metrics.preaggregate_item_lines(src.shipment_lines),
         "work_orders": metrics.preaggregate_work_orders(src.work_orders),
     }
-    return metrics.all_points(reduced, src.items, categories, include_closed,
-                              src.items_fit_broadcast, closed_lines=src.sales_lines)
+    reduced = {name: df.checkpoint(eager=True) for name, df in reduced.items()}
+    items = src.items.checkpoint(eager=True)
+    return metrics.all_points(reduced, items, categories, include_closed,
+                              metrics.items_fit_broadcast(items), closed_lines=src.sales_lines)
 
 
 def metric_points(spark: SparkSession, root: str, out: str | None = None,
@@ -43,7 +53,8 @@ def metric_points(spark: SparkSession, root: str, out: str | None = None,
                   include_closed: bool = False) -> DataFrame:
     """Every dashboard series as points, published as table ``metric_points``."""
     points = compute_points(Landed(spark, root), categories, include_closed)
-    return storage.replace_table(spark, points, "metric_points", out)
+    return storage.replace_table(spark, points, "metric_points",
+                                 out or storage.tables_dir(spark, root))
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
@@ -88,9 +99,13 @@ def reference_push_plan(spark: SparkSession, root: str) -> DataFrame:
     return outbox.reference_push_plan(_records(spark, root))
 
 
-def outbox_dir(spark: SparkSession) -> str:
-    return spark.conf.get(OUTBOX_DIR_KEY, None) or storage._join(storage.tables_dir(spark),
-                                                                  "outbox")
+def outbox_dir(spark: SparkSession, root: str | None = None) -> str:
+    """The outbox folder: ``spark.stockpulse.outbox.dir``, else ``outbox`` beside the tables."""
+    configured = spark.conf.get(OUTBOX_DIR_KEY, None)
+    if configured:
+        return configured if root is None else storage._join(
+            configured, storage.source_namespace(root))
+    return storage._join(storage.tables_dir(spark, root), "outbox")
 
 
 def write_outbox(spark: SparkSession, batches: DataFrame, folder: str | None = None,
@@ -122,12 +137,12 @@ def publish_outbox(spark: SparkSession, root: str, folder: str | None = None,
                    max_bytes: int = outbox.MAX_BODY_BYTES) -> DataFrame:
     """Compute, validate and write the outbox of request bodies; return the rows written."""
     batches = outbox.outbox_batches(_records(spark, root), max_bytes)
-    return write_outbox(spark, batches, folder, max_bytes)
+    return write_outbox(spark, batches, folder or outbox_dir(spark, root), max_bytes)
 
 
-def latest_outbox(spark: SparkSession, folder: str | None = None) -> DataFrame | None:
-    """The bodies of the newest complete outbox version, or None."""
-    path = storage.latest_version(spark, folder or outbox_dir(spark))
+def latest_outbox(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The bodies of the newest complete outbox version in ``folder``, or None."""
+    path = storage.latest_version(spark, folder)
     if path is None:
         return None
     return storage.read_version(spark, path, _outbox_file_schema(), fmt="json").select(

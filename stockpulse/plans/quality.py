@@ -34,7 +34,8 @@ def archive_overlap(spark: SparkSession, root: str) -> DataFrame:
 def malformed_dates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Documents without a valid day, published as quarantine table ``malformed_dates``."""
     rows = quality.malformed_dates(_headers(Landed(spark, root)))
-    return storage.replace_table(spark, rows, "malformed_dates", out)
+    return storage.replace_table(spark, rows, "malformed_dates",
+                                 out or storage.tables_dir(spark, root))
 
 
 def documents_without_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def quarantine_sales_lines(spark: SparkSession, root: str, out: str | None = Non
     """Order lines with a missing item or number, published as table ``quarantine_sales_lines``."""
     lines = quality.order_lines(Landed(spark, root).table("sales_orders"))
     return storage.replace_table(spark, quality.quarantine_sales_lines(lines),
-                                 "quarantine_sales_lines", out)
+                                 "quarantine_sales_lines", out or storage.tables_dir(spark, root))
 
 
 def dimension_name_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,8 @@ def publish_flat_tables(spark: SparkSession, root: str, out: str | None = None
         "build_lines": src.build_lines, "items": src.items, "sales_lines": src.sales_lines,
         "shipment_lines": src.shipment_lines, "work_orders": src.work_orders,
     }
-    return {name: storage.replace_table(spark, df, name, out) for name, df in built.items()}
+    folder = out or storage.tables_dir(spark, root)
+    return {name: storage.replace_table(spark, df, name, folder) for name, df in built.items()}
 
 
 def full_refresh(spark: SparkSession, root: str, out: str | None = None,
@@ -79,10 +80,12 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None,
     check_all_pages(spark, root)
     tables = publish_flat_tables(spark, root, out)
     points = publish.compute_points(Published(spark, tables), categories, include_closed)
-    points = storage.replace_table(spark, points, "metric_points", out)
+    points = storage.replace_table(spark, points, "metric_points",
+                                   out or storage.tables_dir(spark, root))
     records = outbox.metric_records(points)
     batches = outbox.outbox_batches(records, max_bytes)
-    return publish.write_outbox(spark, batches, outbox_folder, max_bytes)
+    return publish.write_outbox(spark, batches, outbox_folder or publish.outbox_dir(spark, root),
+                                max_bytes)
 
 
 DEFAULT_QUERY = """

@@ -9,7 +9,8 @@ what an earlier run wrote.
 
 Folders come from the session:
 
-* tables: ``spark.stockpulse.tables.dir``, else ``<spark.sql.warehouse.dir>/stockpulse``
+* tables: ``spark.stockpulse.tables.dir``, else ``<spark.sql.warehouse.dir>/stockpulse``,
+  with one sub-folder per landing folder
 * checkpoints and streaming progress: ``spark.checkpoint.dir``, else
   ``<tables folder>/_checkpoints`` (set on the session only when unset)
 """
@@ -17,6 +18,7 @@ Folders come from the session:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +33,22 @@ def _join(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def tables_dir(spark: SparkSession) -> str:
-    """The folder that holds the job's output tables."""
+def tables_dir(spark: SparkSession, root: str | None = None) -> str:
+    """The folder that holds the job's output tables (for landing folder ``root``).
+
+    Outputs of different landing folders are kept apart, so persistent tables
+    such as the order snapshot never mix two sources.
+    """
     configured = spark.conf.get(TABLES_DIR_KEY, None)
-    if configured:
-        return configured
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "stockpulse")
+    base = configured or _join(spark.conf.get("spark.sql.warehouse.dir"), "stockpulse")
+    return base if root is None else _join(base, source_namespace(root))
+
+
+def source_namespace(root: str) -> str:
+    """A readable, collision-free folder name for landing folder ``root``."""
+    name = root.rstrip("/").rsplit("/", 1)[-1] or "root"
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]
+    return f"{name}-{digest}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
