@@ -16,12 +16,12 @@ de-duplication shuffle keyed by the landing position, which has no hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import columns as C
 from stockpulse.sources import schemas
-from stockpulse.sources.landed import PAGE_KEY, distinct_documents
+from stockpulse.sources.landed import DOCUMENT_KEY, PAGE_KEY
 from stockpulse.sources.pages import parse_page
 
 BUILD_LINES_COLUMNS = ["date", "item_id", "item_name", "quantity"]
@@ -34,14 +34,31 @@ SALES_LINES_COLUMNS = [
 WORK_ORDERS_COLUMNS = ["date", "work_order_id", "is_open"]
 
 
+def _unique_lines(documents: DataFrame, array_col: str, header: dict[str, Column],
+                  fields: dict[str, str]) -> DataFrame:
+    """Explode a document array into flat lines, each landed line once.
+
+    ``fields`` maps output names to paths inside an array element (for
+    example ``item.id``).  Each path is read as an array of that field and
+    the arrays are zipped back together, so the scan reads only those nested
+    fields.  Lines are numbered within their document; identical landed
+    copies share ``(pass_id, start, pos, line_no)`` and all values, so a plain
+    ``distinct`` over the flat rows removes them, as a hash aggregation on a
+    key with no hot value.
+    """
+    zipped = F.arrays_zip(*[F.col(f"{array_col}.{path}").alias(name)
+                            for name, path in fields.items()])
+    exploded = documents.select(*DOCUMENT_KEY, *[c.alias(n) for n, c in header.items()],
+                                F.posexplode(zipped).alias("line_no", "line"))
+    flat = exploded.select(*DOCUMENT_KEY, "line_no", *header,
+                           *[F.col(f"line.{name}").alias(name) for name in fields])
+    return flat.distinct().drop(*DOCUMENT_KEY, "line_no")
+
+
 def _item_lines(documents: DataFrame, array_col: str) -> DataFrame:
-    docs = distinct_documents(documents)
-    lines = docs.select(C.day_of("date").alias("date"), F.explode(array_col).alias("line"))
-    return lines.select(
-        "date",
-        F.col("line.item.id").alias("item_id"),
-        F.col("line.item.name").alias("item_name"),
-        F.col("line.quantity").alias("quantity"),
+    return _unique_lines(
+        documents, array_col, {"date": C.day_of("date")},
+        {"item_id": "item.id", "item_name": "item.name", "quantity": "quantity"},
     )
 
 
@@ -60,14 +77,16 @@ def flatten_items(item_catalog: DataFrame) -> DataFrame:
 
     The category is the category's name, or ``'Not Set'`` when the item has
     no category or the name is NULL.  Ids are not de-duplicated: an item
-    landed in both sweeps stays twice, as in the source.
+    landed in both sweeps stays twice, as in the source; only identical
+    landed copies (same landing position) count once.
     """
-    docs = distinct_documents(item_catalog)
-    return docs.select(
+    rows = item_catalog.select(
+        *DOCUMENT_KEY,
         F.col("id").alias("item_id"),
         F.col("name").alias("item_name"),
         C.name_or("category", C.DEFAULT_CATEGORY).alias("category"),
     )
+    return rows.distinct().drop(*DOCUMENT_KEY)
 
 
 def flatten_sales(sales_orders: DataFrame) -> DataFrame:
@@ -76,25 +95,18 @@ def flatten_sales(sales_orders: DataFrame) -> DataFrame:
     ``open_amount`` is the unshipped value ``(quantity - shipped) * unit_price``,
     0 for a closed order; it is not clamped, so over-shipping is negative.
     """
-    docs = distinct_documents(sales_orders)
-    lines = docs.select(
-        C.day_of("date").alias("date"),
-        C.name_or("department", C.DEFAULT_DEPARTMENT).alias("department"),
-        F.col("closed"),
-        F.explode("lines").alias("line"),
+    lines = _unique_lines(
+        sales_orders, "lines",
+        {"date": C.day_of("date"),
+         "department": C.name_or("department", C.DEFAULT_DEPARTMENT),
+         "closed": F.col("closed")},
+        {"item_id": "item.id", "item_name": "item.name", "quantity": "quantity",
+         "shipped": "shipped", "unit_price": "unitprice"},
     )
     return lines.select(
-        "date",
-        F.col("line.item.id").alias("item_id"),
-        F.col("line.item.name").alias("item_name"),
-        F.col("line.quantity").alias("quantity"),
-        F.col("line.shipped").alias("shipped"),
-        F.col("line.unitprice").alias("unit_price"),
-        "department",
+        "date", "item_id", "item_name", "quantity", "shipped", "unit_price", "department",
         "closed",
-        C.open_amount("line.quantity", "line.shipped", "line.unitprice", "closed").alias(
-            "open_amount"
-        ),
+        C.open_amount("quantity", "shipped", "unit_price", "closed").alias("open_amount"),
     )
 
 

@@ -240,11 +240,13 @@ def daily_category_units(sales_lines: DataFrame, items: DataFrame,
 
 def forecast_units_sold(history: DataFrame, last_day: dt.date, horizon_days: int = 28,
                         weeks: int = 8) -> DataFrame:
-    """Seasonal-average forecast of daily units per category for the next ``horizon_days``.
+    """Seasonal-median forecast of daily units per category for the next ``horizon_days``.
 
     ``history`` is ``date, category, units``.  For each category and weekday
-    the forecast is the mean of that weekday's units over the last ``weeks``
-    weeks up to ``last_day``, days without orders counting as 0.  Columns:
+    the forecast is the median of that weekday's units over the last
+    ``weeks`` weeks up to ``last_day``, days without orders counting as 0.
+    The median keeps one-off spikes (a promotion day, a mistyped huge
+    quantity) from leaking into every future week.  Columns:
     ``category, date, units_forecast, history_days``.
     """
     first_day = last_day - dt.timedelta(days=7 * weeks - 1)
@@ -257,7 +259,7 @@ def forecast_units_sold(history: DataFrame, last_day: dt.date, horizon_days: int
         "category", F.dayofweek("date").alias("dow"),
         F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("units"))
     profile = filled.groupBy("category", "dow").agg(
-        F.avg("units").alias("units_forecast"), F.count("*").alias("history_days"))
+        F.median("units").alias("units_forecast"), F.count("*").alias("history_days"))
     horizon = categories.select(
         "category",
         F.explode(F.sequence(F.lit(last_day + dt.timedelta(days=1)),

@@ -31,13 +31,18 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one landed table of ``root`` with its declared schema."""
+    """Read one landed table of ``root`` with its declared schema.
+
+    Files may sit anywhere below the table's folder (one sub-folder per
+    delivery, for example); all columns live in the files themselves.
+    """
     schema = {
         "page_log": schemas.PAGE_LOG,
         "workorder_pages": schemas.WORKORDER_PAGES,
         **{name: schema for name, (_, schema) in schemas.LANDED_TABLES.items()},
     }[table]
-    return spark.read.schema(schema).parquet(table_path(root, table))
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(table_path(root, table))
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
@@ -85,9 +90,13 @@ def stream_source_path(path: str) -> str:
 def read_table_stream(
     spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a landed table as a stream of landed rows, with its declared schema."""
+    """Read a landed table as a stream of landed rows, with its declared schema.
+
+    Files are picked up anywhere below the table's folder, so a landing job
+    may write each delivery into a sub-folder of its own.
+    """
     schema = read_table(spark, root, table).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(table_path(root, table)))
