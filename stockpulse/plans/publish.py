@@ -29,21 +29,24 @@ def compute_points(src: Landed, categories: Sequence[str] = metrics.DEFAULT_CATE
                    include_closed: bool = False) -> DataFrame:
     """All series as points, each line table scanned and reduced once.
 
-    The reduced tables and the item dimension are checkpointed to the shared
-    checkpoint folder: each feeds several series, and without this every
+    The reduced tables and the item dimension are written once to the shared
+    checkpoint folder (``storage.materialize``): each feeds several series, and without this every
     series would rescan and re-reduce its source (the series prune different
     columns, so their shuffles are not reused).  Their size is bounded by
     days x departments x items, not by the number of orders.
     """
-    storage.checkpoint_dir(src.spark)
     reduced = {
         "sales": metrics.preaggregate_sales(src.sales_lines),
         "builds": metrics.preaggregate_item_lines(src.build_lines),
         "shipments": metrics.preaggregate_item_lines(src.shipment_lines),
         "work_orders": metrics.preaggregate_work_orders(src.work_orders),
     }
-    reduced = {name: df.checkpoint(eager=True) for name, df in reduced.items()}
-    items = src.items.checkpoint(eager=True)
+    jobs = {name: (lambda df=df, name=name: storage.materialize(df, f"reduced-{name}"))
+            for name, df in reduced.items()}
+    jobs["items"] = lambda: storage.materialize(src.items, "items")
+    done = storage.run_concurrently(jobs)
+    items = done.pop("items")
+    reduced = done
     return metrics.all_points(reduced, items, categories, include_closed,
                               metrics.items_fit_broadcast(items), closed_lines=src.sales_lines)
 
@@ -58,8 +61,7 @@ def metric_points(spark: SparkSession, root: str, out: str | None = None,
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    storage.checkpoint_dir(spark)
-    return compute_points(Landed(spark, root)).checkpoint(eager=True)
+    return compute_points(Landed(spark, root))
 
 
 def metric_records(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +70,7 @@ def metric_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return outbox.metric_records(_points(spark, root)).checkpoint(eager=True)
+    return storage.materialize(outbox.metric_records(_points(spark, root)), "records")
 
 
 def chunk_records_by_count(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
@@ -90,7 +92,7 @@ def outbox_summary(spark: SparkSession, root: str) -> DataFrame:
 def records_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     """Per series, whether the bodies hold exactly the metric records."""
     records = _records(spark, root)
-    batches = outbox.outbox_batches(records).checkpoint(eager=True)
+    batches = storage.materialize(outbox.outbox_batches(records), "bodies")
     return outbox.records_roundtrip_check(records, batches)
 
 
@@ -115,8 +117,7 @@ def write_outbox(spark: SparkSession, batches: DataFrame, folder: str | None = N
     Nothing is written when a body breaks the cap.  No records means no
     bodies: the version folder then holds only its completion marker.
     """
-    storage.checkpoint_dir(spark)
-    ready = batches.checkpoint(eager=True)
+    ready = storage.materialize(batches, "bodies")
     bad = outbox.oversized_batches(ready, max_bytes).take(1)
     if bad:
         raise outbox.RecordTooLarge(

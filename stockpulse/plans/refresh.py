@@ -68,7 +68,9 @@ def publish_flat_tables(spark: SparkSession, root: str, out: str | None = None
         "shipment_lines": src.shipment_lines, "work_orders": src.work_orders,
     }
     folder = out or storage.tables_dir(spark, root)
-    return {name: storage.replace_table(spark, df, name, folder) for name, df in built.items()}
+    return storage.run_concurrently({
+        name: (lambda df=df, name=name: storage.replace_table(spark, df, name, folder))
+        for name, df in built.items()})
 
 
 def full_refresh(spark: SparkSession, root: str, out: str | None = None,
@@ -82,7 +84,7 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None,
     points = publish.compute_points(Published(spark, tables), categories, include_closed)
     points = storage.replace_table(spark, points, "metric_points",
                                    out or storage.tables_dir(spark, root))
-    records = outbox.metric_records(points)
+    records = storage.materialize(outbox.metric_records(points), "records")
     batches = outbox.outbox_batches(records, max_bytes)
     return publish.write_outbox(spark, batches, outbox_folder or publish.outbox_dir(spark, root),
                                 max_bytes)

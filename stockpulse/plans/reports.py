@@ -98,8 +98,7 @@ def forecast_units_sold(spark: SparkSession, root: str, horizon_days: int = 28,
     """Daily units per category for the weeks after the last ordered day."""
     src = Landed(spark, root)
     history = reports.daily_category_units(src.sales_lines, src.items, src.items_fit_broadcast)
-    storage.checkpoint_dir(spark)
-    history = history.checkpoint(eager=True)
+    history = storage.materialize(history, "category-history")
     last_day = history.agg(F.max("date")).first()[0]
     if last_day is None:
         return spark.createDataFrame(

@@ -88,12 +88,11 @@ def diff_points(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
 
 def merge_metric_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the fresh points into the points table; points no longer produced are removed."""
-    storage.checkpoint_dir(spark)
-    fresh = publish.compute_points(Landed(spark, root)).checkpoint(eager=True)
+    fresh = storage.materialize(publish.compute_points(Landed(spark, root)), "points")
     points_schema = fresh.schema
     folder = out or storage.tables_dir(spark, root)
     stored = storage.read_table(spark, "metric_points", points_schema, folder)
-    flagged = diff_points(stored, fresh).checkpoint(eager=True)
+    flagged = storage.materialize(diff_points(stored, fresh), "merged-points")
     storage.replace_table(spark, fresh, "metric_points", folder)
     return flagged
 

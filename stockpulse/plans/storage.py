@@ -20,6 +20,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -121,3 +123,29 @@ def read_table(spark: SparkSession, name: str, schema: T.StructType,
     """The current version of table ``name``, or None if it was never written."""
     path = latest_version(spark, _join(folder or tables_dir(spark), name))
     return None if path is None else read_version(spark, path, schema)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used for small intermediate tables that several later steps read: the
+    lineage is cut (a lost executor re-reads files instead of recomputing the
+    scans) and the data is computed exactly once, in one job, unlike an RDD
+    checkpoint that evaluates its input twice.
+    """
+    spark = df.sparkSession
+    path = _join(checkpoint_dir(spark), "stockpulse", f"{label}-{new_version()}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent Spark jobs at the same time and return their results by name.
+
+    Each job is submitted from its own thread, so the scheduler can fill idle
+    cores (or executors) with the tasks of several small jobs at once instead
+    of running them one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}

@@ -30,19 +30,38 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+def table_schema(table: str):
+    """The declared schema of a landed table."""
+    return {
+        "page_log": schemas.PAGE_LOG,
+        "workorder_pages": schemas.WORKORDER_PAGES,
+        **{name: schema for name, (_, schema) in schemas.LANDED_TABLES.items()},
+    }[table]
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one landed table of ``root`` with its declared schema.
 
     Files may sit anywhere below the table's folder (one sub-folder per
     delivery, for example); all columns live in the files themselves.
     """
-    schema = {
-        "page_log": schemas.PAGE_LOG,
-        "workorder_pages": schemas.WORKORDER_PAGES,
-        **{name: schema for name, (_, schema) in schemas.LANDED_TABLES.items()},
-    }[table]
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    return reader.parquet(table_path(root, table))
+    reader = spark.read.schema(table_schema(table)).option("recursiveFileLookup", "true")
+    return spread(reader.parquet(table_path(root, table)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when a table arrives as a few unsplittable files.
+
+    A landed table stored as one large row group scans as a single task, and
+    the explode, day parsing and de-duplication after it would run serially.
+    When the scan has fewer partitions than the cluster has cores, rows are
+    dealt round-robin over the cores first; a scan that is already wide
+    (the normal case for a large table) is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
@@ -95,8 +114,7 @@ def read_table_stream(
     Files are picked up anywhere below the table's folder, so a landing job
     may write each delivery into a sub-folder of its own.
     """
-    schema = read_table(spark, root, table).schema
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(table_schema(table)).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(table_path(root, table)))

@@ -46,4 +46,6 @@ def test_item_dimension_is_broadcast_after_its_size_check(spark, tiny):
 def test_points_are_derived_from_reduced_tables_without_rescans(spark, tiny):
     points = publish.compute_points(Landed(spark, tiny))
     plan = plan_of(points)
-    assert "Scan parquet" not in plan
+    locations = [line for line in plan.splitlines() if line.startswith("Location")]
+    assert locations
+    assert not any(tiny in line for line in locations)
