@@ -22,6 +22,8 @@ Scale notes
 * The same ``evaluate`` accepts pre-aggregated lines (``preaggregate_*``),
   because a sum of partial sums is the sum: ``metric_points`` reduces each
   line table once and derives all of its series from that small table.
+* ``sales_points`` computes the seven sales series in two grouping-sets
+  passes (unjoined totals and departments; joined categories and items).
 """
 
 from __future__ import annotations
@@ -268,6 +270,76 @@ def to_points(series: Series, rows: DataFrame) -> DataFrame:
     )
 
 
+def _point(series: Series, value: F.Column, dimension: F.Column | None) -> F.Column:
+    """One point of ``series`` as a struct in the ``points`` layout (without its date)."""
+    scaled = value.cast("bigint") if series.scale == 0 else C.round_half_up(value, series.scale)
+    dim_value = dimension.cast("string") if dimension is not None else F.lit(None).cast("string")
+    return F.struct(
+        F.lit(series.series_id).alias("series_id"),
+        F.lit(series.metric_key).alias("metric_key"),
+        F.lit(series.dimension_name).cast("string").alias("dimension_name"),
+        dim_value.alias("dimension_value"),
+        scaled.cast(T.DecimalType(38, 6)).alias("value"),
+    )
+
+
+def _emit(grouped: DataFrame, candidates: list[F.Column]) -> DataFrame:
+    """Turn each grouped row into the points whose condition holds (NULL candidates dropped)."""
+    exploded = grouped.select("date", F.explode(F.array(*candidates)).alias("p"))
+    return exploded.where(F.col("p").isNotNull()).select(
+        "p.series_id", "p.metric_key", "date", "p.dimension_name", "p.dimension_value",
+        "p.value")
+
+
+def sales_points(sales: DataFrame, items: DataFrame,
+                 categories: Sequence[str] = DEFAULT_CATEGORIES,
+                 broadcast_items: bool | None = None) -> DataFrame:
+    """The seven sales series as points, from two grouping-sets aggregations.
+
+    Day totals and day-by-department rows come from one pass over the lines;
+    day-by-category and day-by-item rows from one pass over the lines paired
+    with the item rows (the item series sum only pairs in an allowed category
+    and exist only where such a pair exists).  ``sales`` may be raw lines or
+    ``preaggregate_sales`` output.
+    """
+    if broadcast_items is None:
+        broadcast_items = items_fit_broadcast(items)
+    s = SERIES_BY_ID
+    plain = sales.groupingSets([["date"], ["date", "department"]], "date", "department").agg(
+        F.sum("quantity").alias("q"), F.sum("open_amount").alias("a"),
+        (F.grouping("department") == 1).alias("total"))
+    total, by_dept = F.col("total"), ~F.col("total")
+    dept = F.col("department")
+    plain_points = _emit(plain, [
+        F.when(total, _point(s["open_sales_amount"], F.col("a"), None)),
+        F.when(by_dept, _point(s["sales_amount_by_department"], F.col("a"), dept)),
+        F.when(total, _point(s["units_sold"], F.col("q"), None)),
+        F.when(by_dept, _point(s["units_sold_by_department"], F.col("q"), dept)),
+    ])
+    if not broadcast_items:
+        sales = sales.groupBy("date", "item_id", "item_name").agg(
+            F.sum("quantity").alias("quantity"), F.sum("open_amount").alias("open_amount"))
+    paired = with_category(sales, items, broadcast_items).withColumn(
+        "allowed", F.col("category").isin(list(categories)))
+    allowed = F.col("allowed")
+    joined = paired.groupingSets([["date", "category"], ["date", "item_name"]],
+                                 "date", "category", "item_name").agg(
+        F.sum("quantity").alias("q"),
+        F.sum(F.when(allowed, F.col("quantity"))).alias("q_allowed"),
+        F.sum(F.when(allowed, F.col("open_amount"))).alias("a_allowed"),
+        F.max(allowed.cast("int")).alias("any_allowed"),
+        (F.grouping("category") == 1).alias("by_item"))
+    by_cat = ~F.col("by_item")
+    by_item = F.col("by_item") & (F.col("any_allowed") == 1)
+    item = F.col("item_name")
+    joined_points = _emit(joined, [
+        F.when(by_item, _point(s["sales_amount_by_item"], F.col("a_allowed"), item)),
+        F.when(by_cat, _point(s["units_sold_by_category"], F.col("q"), F.col("category"))),
+        F.when(by_item, _point(s["units_sold_by_item"], F.col("q_allowed"), item)),
+    ])
+    return plain_points.unionByName(joined_points)
+
+
 def all_points(
     lines_by_source: dict[str, DataFrame],
     items: DataFrame,
@@ -276,18 +348,20 @@ def all_points(
     broadcast_items: bool | None = None,
     closed_lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Union of every series as points, in payload order.
+    """Union of every series as points.
 
     ``lines_by_source`` maps ``sales``, ``builds``, ``shipments`` and
-    ``work_orders`` to their line tables (raw or pre-aggregated).  The closed
-    orders' series is added only when ``include_closed`` is set; it needs the
-    raw ``closed_lines``.
+    ``work_orders`` to their line tables (raw or pre-aggregated).  The seven
+    sales series come from ``sales_points`` (two passes); the others are
+    evaluated one by one.  The closed orders' series is added only when
+    ``include_closed`` is set; it needs the raw ``closed_lines``.
     """
     if broadcast_items is None:
         broadcast_items = items_fit_broadcast(items)
-    parts = [
+    parts = [sales_points(lines_by_source["sales"], items, categories, broadcast_items)]
+    parts += [
         to_points(s, evaluate(s, lines_by_source[s.source], items, categories, broadcast_items))
-        for s in SERIES
+        for s in SERIES if s.source != "sales"
     ]
     if include_closed:
         if closed_lines is None:

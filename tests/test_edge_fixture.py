@@ -102,6 +102,19 @@ def test_broadcast_and_shuffle_paths_agree(spark, edge):
         assert rows(small) == rows(large), spec.series_id
 
 
+def test_sales_points_agree_with_per_series_evaluation(spark, edge):
+    src = Landed(spark, edge)
+    reduced = metrics.preaggregate_sales(src.sales_lines)
+    for broadcast in (True, False):
+        combined = rows(metrics.sales_points(reduced, src.items, ["PODS"], broadcast))
+        single = []
+        for spec in metrics.SERIES:
+            if spec.source == "sales":
+                single += rows(metrics.to_points(
+                    spec, metrics.evaluate(spec, src.sales_lines, src.items, ["PODS"], broadcast)))
+        assert combined == sorted(single)
+
+
 def test_item_in_both_sweeps_doubles_joined_sums(spark, tmp_path):
     tables = edge_tables()
     extra = dict(tables["item_catalog"][0], pass_id=2, archived="yes", start=1, pos=0)
