@@ -253,7 +253,7 @@ def records_roundtrip_check(records: DataFrame, batches: DataFrame) -> DataFrame
     return per_series.join(present, "series_id", "inner")
 
 
-def reference_push_plan(records: DataFrame, limit: int = MAX_BODY_BYTES,
+def serial_push_plan(records: DataFrame, limit: int = MAX_BODY_BYTES,
                         step: int = 10_000) -> DataFrame:
     """The equal-count chunking a plain serial pusher would choose.
 

@@ -96,9 +96,9 @@ def records_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     return outbox.records_roundtrip_check(records, batches)
 
 
-def reference_push_plan(spark: SparkSession, root: str) -> DataFrame:
+def serial_push_plan(spark: SparkSession, root: str) -> DataFrame:
     """The equal-count chunk length a serial pusher would settle on."""
-    return outbox.reference_push_plan(_records(spark, root))
+    return outbox.serial_push_plan(_records(spark, root))
 
 
 def outbox_dir(spark: SparkSession, root: str | None = None) -> str:

@@ -129,9 +129,9 @@ def test_count_chunks(spark):
     assert keys == sorted(keys)
 
 
-def test_reference_push_plan_fits(spark):
+def test_serial_push_plan_fits(spark):
     records = random_records(spark, n=800)
-    plan = outbox.reference_push_plan(records, limit=3_000).collect()
+    plan = outbox.serial_push_plan(records, limit=3_000).collect()
     assert plan[-1].fits and all(not p.fits for p in plan[:-1])
     assert plan[-1].max_body_bytes <= 3_000
 
