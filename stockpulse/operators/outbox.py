@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.functions import columns as C
-from stockpulse.operators.metrics import SERIES, SERIES_BY_ID, SERIES_ORDER
+from stockpulse.operators.metrics import SERIES_BY_ID, SERIES_ORDER
 
 MAX_BODY_BYTES = 500_000
 BODY_PREFIX = '{"data":['

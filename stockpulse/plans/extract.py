@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import flatten
 from stockpulse.operators import pages as page_ops
 from stockpulse.plans import storage
 from stockpulse.plans.flat_sql import (

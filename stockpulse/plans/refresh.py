@@ -31,9 +31,6 @@ from stockpulse.sources import pages as page_src
 
 log = logging.getLogger(__name__)
 
-FLAT_TABLES = ("build_lines", "items", "sales_lines", "shipment_lines", "work_orders")
-
-
 def check_all_pages(spark: SparkSession, root: str) -> None:
     """Fail if any page of any entity ended on a failed attempt; warn on empty pages."""
     attempts = page_src.all_attempts(landed.page_log(spark, root),

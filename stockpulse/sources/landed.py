@@ -118,8 +118,3 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(table_path(root, table)))
-
-
-def posexplode_documents(pages: DataFrame, data_col: str = "page.data") -> DataFrame:
-    """One row per document of parsed response pages, with its 0-based place ``pos``."""
-    return pages.select("*", F.posexplode(data_col).alias("pos", "doc"))
