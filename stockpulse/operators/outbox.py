@@ -108,8 +108,9 @@ def chunk_records_by_count(records: DataFrame, n: int = 1000) -> DataFrame:
 
     Order: series (payload order), date, dimension value (NULL first).
     ``position`` counts from 1; ``chunk_no = (position - 1) div n``.  Positions
-    are built from per-day counts, so no window spans more than one series
-    day, plus one tiny window over the per-series-day totals.
+    are built from counts: a window within each series day, a window over the
+    day totals of each series, and one over the handful of series totals, so
+    no window holds more than one series' days.
     """
     if n < 1:
         raise ValueError("chunk size must be a positive integer")
@@ -118,10 +119,16 @@ def chunk_records_by_count(records: DataFrame, n: int = 1000) -> DataFrame:
         F.col("dimension_value").asc_nulls_first())
     ranked = ranked.withColumn("pos_in_day", F.row_number().over(in_day))
     days = ranked.groupBy("series_rank", "date").agg(F.count("*").alias("n_day"))
-    before = Window.orderBy("series_rank", "date").rowsBetween(
+    earlier_days = Window.partitionBy("series_rank").orderBy("date").rowsBetween(
         Window.unboundedPreceding, -1)
-    days = days.withColumn("day_offset", F.coalesce(F.sum("n_day").over(before), F.lit(0)))
-    joined = ranked.join(days.drop("n_day"), ["series_rank", "date"])
+    days = days.withColumn("in_series", F.coalesce(F.sum("n_day").over(earlier_days), F.lit(0)))
+    series = days.groupBy("series_rank").agg(F.sum("n_day").alias("n_series"))
+    earlier_series = Window.orderBy("series_rank").rowsBetween(Window.unboundedPreceding, -1)
+    series = series.select(
+        "series_rank", F.coalesce(F.sum("n_series").over(earlier_series), F.lit(0)).alias("before"))
+    days = days.join(series, "series_rank").select(
+        "series_rank", "date", (F.col("before") + F.col("in_series")).alias("day_offset"))
+    joined = ranked.join(days, ["series_rank", "date"])
     position = (F.col("day_offset") + F.col("pos_in_day")).cast("bigint")
     return joined.select(
         "series_id", "date", "dimension_value",

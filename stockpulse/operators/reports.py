@@ -211,19 +211,19 @@ def approx_distinct_items_daily(sales_lines: DataFrame, rsd: float = 0.01) -> Da
         F.approx_count_distinct("item_id", rsd).cast("double").alias("est_items"))
 
 
-def heavy_hitter_items(sales_lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Items on at least ``share`` of all order lines with a known item, with their counts.
+def item_line_counts(sales_lines: DataFrame) -> DataFrame:
+    """Order lines per known item id (map-side combined, one row per item)."""
+    known = sales_lines.where(F.col("item_id").isNotNull())
+    return known.groupBy("item_id").agg(F.count("*").alias("n"))
+
 
-    Line counts per item are a map-side-combined aggregation (one partial row
-    per item and task), so the count is exact at the cost of one small
-    shuffle bounded by the number of distinct items; the total is a window
-    over that per-item table.
+def heavy_hitter_items(per_item: DataFrame, total: int, share: float = 0.01) -> DataFrame:
+    """Items on at least ``share`` of all ``total`` lines with a known item, with their counts.
+
+    ``per_item`` is ``item_line_counts``; the counts are exact, so any error
+    bound on the estimate holds trivially.
     """
-    known = sales_lines.where(F.col("item_id").isNotNull())
-    per_item = known.groupBy("item_id").agg(F.count("*").alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    flagged = per_item.withColumn("total", total)
-    return flagged.where(F.col("n") >= F.col("total") * F.lit(share)).select(
+    return per_item.where(F.col("n") >= F.lit(total * share)).select(
         "item_id", F.col("n").cast("double").alias("est_lines"))
 
 

@@ -88,9 +88,16 @@ def approx_distinct_items_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_items_daily(Landed(spark, root).sales_lines)
 
 
-def heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
-    """Items on at least one percent of all order lines."""
-    return reports.heavy_hitter_items(Landed(spark, root).sales_lines)
+def heavy_hitter_items(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Items on at least one percent of all order lines.
+
+    The per-item counts (one row per item id) are written once; the total is
+    summed from them and the threshold applied as a literal filter.
+    """
+    per_item = storage.materialize(reports.item_line_counts(Landed(spark, root).sales_lines),
+                                   "item-line-counts")
+    total = per_item.agg(F.sum("n")).first()[0] or 0
+    return reports.heavy_hitter_items(per_item, total, share)
 
 
 def forecast_units_sold(spark: SparkSession, root: str, horizon_days: int = 28,
