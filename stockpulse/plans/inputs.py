@@ -23,6 +23,20 @@ class Landed:
         self.spark = spark
         self.root = root
 
+    FLAT_TABLES = ("build_lines", "items", "sales_lines", "shipment_lines", "work_orders")
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Landed":
+        """Flat tables that were already built (for example read back after publishing).
+
+        The given DataFrames take the place of the lazily built ones; the
+        landed documents are not read again.
+        """
+        src = cls(spark, "")
+        for name in cls.FLAT_TABLES:
+            src.__dict__[name] = tables[name]
+        return src
+
     def table(self, name: str) -> DataFrame:
         return landed.read_table(self.spark, self.root, name)
 

@@ -44,18 +44,6 @@ def check_all_pages(spark: SparkSession, root: str) -> None:
         checked.unpersist()
 
 
-class Published(Landed):
-    """Flat tables read from their published versions instead of the landed documents."""
-
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
-        super().__init__(spark, "")
-        self.__dict__.update(
-            sales_lines=tables["sales_lines"], build_lines=tables["build_lines"],
-            shipment_lines=tables["shipment_lines"], items=tables["items"],
-            work_orders=tables["work_orders"],
-        )
-
-
 def publish_flat_tables(spark: SparkSession, root: str, out: str | None = None
                         ) -> dict[str, DataFrame]:
     """Write the five flat tables of ``root`` and return them read back."""
@@ -78,7 +66,8 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None,
     """Landed pages to flat tables, metric points and a complete outbox; returns the outbox rows."""
     check_all_pages(spark, root)
     tables = publish_flat_tables(spark, root, out)
-    points = publish.compute_points(Published(spark, tables), categories, include_closed)
+    points = publish.compute_points(Landed.from_tables(spark, tables), categories,
+                                    include_closed)
     points = storage.replace_table(spark, points, "metric_points",
                                    out or storage.tables_dir(spark, root))
     records = storage.materialize(outbox.metric_records(points), "records")

@@ -45,7 +45,13 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     delivery, for example); all columns live in the files themselves.
     """
     reader = spark.read.schema(table_schema(table)).option("recursiveFileLookup", "true")
-    return spread(reader.parquet(table_path(root, table)))
+    df = reader.parquet(table_path(root, table))
+    return spread(df) if table in HEAVY_TABLES else df
+
+
+# Tables whose rows carry the heavy per-row work (nested lines, raw JSON bodies);
+# the fetch log and the item dimension are small and are read as they are.
+HEAVY_TABLES = frozenset({"sales_orders", "shipments", "builds", "workorder_pages"})
 
 
 def spread(df: DataFrame) -> DataFrame:
