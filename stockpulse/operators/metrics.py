@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.functions import columns as C
+from stockpulse.operators import aggregate as A
 
 # Category allow-list of the two item-level series (matched exactly).
 DEFAULT_CATEGORIES = ("DOME KITS", "FRAME ASSEMBLY")
@@ -112,9 +113,7 @@ def items_fit_broadcast(items: DataFrame, max_rows: int = BROADCAST_ITEM_ROWS) -
 def item_categories(items: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
     """``item_id, category`` of the item rows, optionally only allowed categories."""
     dim = items.select("item_id", "category")
-    if categories is not None:
-        dim = dim.where(F.col("category").isin(list(categories)))
-    return dim
+    return dim if categories is None else A.in_categories(dim, categories)
 
 
 def with_category(lines: DataFrame, items: DataFrame, broadcast_items: bool) -> DataFrame:
@@ -129,11 +128,10 @@ def with_category(lines: DataFrame, items: DataFrame, broadcast_items: bool) ->
     return lines.join(dim, "item_id", "inner")
 
 
-def _metric(series: Series, total: str | F.Column) -> F.Column:
-    summed = F.sum(total)
+def _round(series: Series, total: F.Column) -> F.Column:
     if series.scale == 0:
-        return summed.cast("bigint")
-    return C.round_half_up(summed, series.scale)
+        return total.cast("bigint")
+    return C.round_half_up(total, series.scale)
 
 
 def evaluate(
@@ -161,12 +159,13 @@ def evaluate(
             )
             lines = lines.groupBy(*line_keys).agg(F.sum(series.measure).alias(series.measure))
         lines = with_category(lines, dim, broadcast_items)
-    return lines.groupBy(*keys).agg(_metric(series, series.measure).alias("metric"))
+    summed = A.daily_sum_by(lines, series.measure, keys[1:], "total")
+    return summed.select(*keys, _round(series, F.col("total")).alias("metric"))
 
 
 def closed_sales_amount(sales_lines: DataFrame) -> DataFrame:
     """Closed orders per day: ``metric`` (always 0) and the gross ``order_value``."""
-    closed = sales_lines.where(C.is_true("closed"))
+    closed = A.closed_only(sales_lines)
     return closed.groupBy("date").agg(
         C.round_half_up(F.sum("open_amount"), 2).alias("metric"),
         C.round_half_up(F.sum(F.col("quantity") * F.col("unit_price")), 2).alias("order_value"),
