@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import jaccard, repeats, shards, vectors
+from stockpulse.llm import jaccard, licences, quality, repeats, shards, shared, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,21 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9."""
     return vectors.linked_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, then read the archives back."""
+    path = shared.folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of all documents; a document's host is its source."""
+    return quality.quality(_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and expressions of all documents."""
+    return licences.licences(_table(spark, folder, "documents"))
