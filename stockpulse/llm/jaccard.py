@@ -245,7 +245,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
     """Give every set its block, and its family's number of blocks."""
     sizes = sets.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    return sets.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    return (sets.join(sizes.where("blocks > 1"), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))))
 
 
 def _family_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -256,7 +257,7 @@ def _family_links(sets: DataFrame, percent: int) -> DataFrame:
     # about HUBS sets of a large family, chosen by their keys, stand in each of its blocks
     hubs = (large.where(F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks") * BLOCK_SETS) < HUBS)
             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    near = write_once(blocks.unionByName(hubs).groupBy("family", "block")
+    near = write_once(blocks.unionByName(hubs).repartition("family", "block").groupBy("family", "block")
                       .applyInArrow(_compare(percent), links), "near")
     if not large.limit(1).count():
         return near
@@ -272,7 +273,7 @@ def _family_links(sets: DataFrame, percent: int) -> DataFrame:
     asked = (rest.join(left, "family").withColumn("part", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")))
              .withColumn("block", every))
     against = large.join(left, "family").withColumn("part", parts)
-    far = (asked.unionByName(against).groupBy("family", "block", "part")
+    far = (asked.unionByName(against).repartition("family", "block", "part").groupBy("family", "block", "part")
            .applyInArrow(_compare(percent), links))
     return near.unionByName(far)
 
@@ -308,3 +309,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     return named.join(least, "root", "left").select(
         doc_id.alias("doc_id"), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.nullif("least", F.lit(tx.LAST_ID))).otherwise(doc_id).alias("component_id"))
+
+
+def first_of_each_class(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
+    """The rows of ``docs`` whose document has the smallest ``doc_id`` of its class.
+
+    Of rows that repeat a ``doc_id``, those with equal texts are kept once; columns stay.
+    """
+    classes = similar_documents(docs, percent, shingle)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("of_doc")).distinct()
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("of_doc"), F.xxhash64("text").alias("of_text"))
+    return (whole.join(first.hint("shuffle_hash"), "of_doc").dropDuplicates(["of_doc", "of_text"]).select("row.*"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import jaccard, licences, quality, repeats, shards, shared, vectors, warc
+from stockpulse.llm import (
+    jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and expressions of all documents."""
     return licences.licences(_table(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, decoded again; the checksum is of the decoded text."""
+    vocabulary = pieces.Vocabulary.load(pieces.default_model())
+    encoded = pieces.encode(_table(spark, folder, "documents"), vocabulary, seed=1)
+    return pieces.decode(encoded, vocabulary).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of every document in bytes, pre-tokens and pieces."""
+    return pieces.token_counts(_table(spark, folder, "documents"), pieces.Vocabulary.load(pieces.default_model()))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 1024 tokens, with a checksum of each piece."""
+    rows = packing.packed(_table(spark, folder, "documents"), packing.default_tokenizer(), window=1024)
+    return rows.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -212,3 +212,14 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     order = [F.col(c) if c == "text" else F.col("rest")[c].alias(c)
              for c in docs.columns if c not in ("n_words", "n_removed")]
     return cut.select(*order, "n_words", "n_removed")
+
+
+def distinct_text(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``without_repeats`` with the columns of ``docs`` alone, and without documents that it empties.
+
+    ``n_chars``, where there is one, is the new text's length.
+    """
+    left = without_repeats(docs, window).where("n_words > n_removed or n_removed = 0")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -32,17 +32,17 @@ def test_counts_equal_plain_counts(spark):
 
 def test_boilerplate_goes_from_all_but_the_first(spark):
     def body(i):
-        return " ".join(f"w{i}x{k}" for k in range(12))
+        return " ".join(f"w{i}x{k}" for k in range(30))
 
     menu = "Home about us 2024 contact and a few more menu words here"
-    rows = [(i, f"{body(i)}\n {menu.upper()} \n\nend", "en", "a", 0) for i in range(30)]
+    rows = [(i, f"{body(i)}\n {menu.upper()} \n\n{'x' * (i + 1)}", "en", "a", 0) for i in range(30)]
     rows += [(100 + i, menu, "en", "a", 0) for i in range(5)]
     rows += [(200 + i, f"{menu}\n{body(i)}", "en", "b", 0) for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
     assert {r.doc_id for r in quality.quality(docs).collect() if not r.kept} == set(range(100, 105))
     left = {r.doc_id: r for r in quality.kept_documents(docs).collect()}
     assert set(left) == {r[0] for r in rows if not 100 <= r[0] < 200}
-    assert left[0].text == rows[0][1] and left[7].text == f"{body(7)}\n\nend" and left[205].text == rows[40][1]
+    assert left[0].text == rows[0][1] and left[7].text == f"{body(7)}\n\n{'x' * 8}" and left[205].text == rows[40][1]
     assert left[7].n_chars == len(left[7].text) and left[7].source == "a"
 
 
