@@ -31,7 +31,7 @@ from stockpulse.llm import texts as tx
 LONGEST = 64
 #: A byte's log probability below that of the rarest piece.
 BYTE_PENALTY = 5.0
-SLICE = 2_000_000
+SLICE = 1_000_000
 
 
 @dataclass
