@@ -3,10 +3,15 @@
 A stage that later steps read more than once, or that ends a long lineage, is
 written as Parquet and read back, so a lost executor costs a reread and not a
 recomputation.  ``drop`` removes a table that this run wrote itself.
+
+Spark deletes a finished shuffle's files once the driver's garbage collector has
+found that no plan needs them.  In a job of many stages that can be long after, so
+the collector is called when a table is written.
 """
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +32,8 @@ class Stage:
         self.path = folder(spark, label)
         df.write.mode("errorifexists").parquet(self.path)
         self.df = spark.read.schema(df.schema).parquet(self.path)
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
 
     def drop(self) -> None:
         spark = self.df.sparkSession
