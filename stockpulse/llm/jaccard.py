@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm import texts as tx
@@ -186,16 +186,6 @@ def _links_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
 
 
-def _sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tx.slices(batches):
-            values, bounds = shingle_sets(tx.Texts(part["text"]), size)
-            same = pa.array(set_keys(values, bounds).view(np.int64) == part["key"].to_numpy())
-            yield pa.record_batch({"key": part["key"], "family": part["family"], "n": np.diff(bounds),
-                                   "shingles": tx.pack(values, bounds)}).filter(same)
-    return run
-
-
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """All pairs of sets with a similarity of at least ``percent``, as two rows of indices."""
     sizes = np.array([len(s) for s in sets])
@@ -230,51 +220,63 @@ def spanning(pairs: np.ndarray, n: int) -> list[int]:
     return root
 
 
-def _compare(percent: int):
+def _compare(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        keys, first = np.unique(table["key"].to_numpy(), return_index=True)
-        held = table["shingles"].take(pa.array(first)).to_pylist()
-        pairs = similar_pairs([np.frombuffer(s, np.uint64) for s in held], percent)
+        values, bounds = shingle_sets(tx.Texts(table["text"].combine_chunks()), size)
+        keys = set_keys(values, bounds).view(np.int64)
+        # another text under the same doc_id isn't the set's own
+        own = np.flatnonzero(keys == table["key"].to_numpy())
+        keys, first = np.unique(keys[own], return_index=True)
+        if len(keys) < 2:
+            return pa.table({"a": keys[:0], "b": keys[:0]})
+        pairs = similar_pairs([values[bounds[i]:bounds[i + 1]] for i in own[first]], percent)
         root = np.array(spanning(pairs, len(keys)))
-        own = root != np.arange(len(keys))
-        return pa.table({"a": keys[own], "b": keys[root[own]]})
+        linked = root != np.arange(len(keys))
+        return pa.table({"a": keys[linked], "b": keys[root[linked]]})
     return run
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Give every set its block, and its family's number of blocks."""
-    sizes = sets.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    return (sets.join(sizes.where("blocks > 1"), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-            .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))))
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _in_blocks(keys: DataFrame, families: DataFrame) -> DataFrame:
+    """The sets of all families: ``key``, one document that has it, ``family``, its ``blocks`` and the set's ``block``."""
+    root = F.col("root").alias("family")
+    members = families.select(F.col("node").alias("key"), root).unionByName(
+        families.select(F.col("root").alias("key"), root).distinct())
+    one = keys.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    members = members.join(one, "key")
+    large = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("blocks > 1")
+    return (members.join(large, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .select("key", "doc_id", "family", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")))
 
 
-def _family_links(sets: DataFrame, percent: int) -> DataFrame:
+def _family_links(docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
     """Exact links within families, enough of them to connect every class."""
-    links = "a long, b long"
-    blocks = _blocks(sets)
-    large = blocks.where("blocks > 1")
+    texts = write_once(docs.join(sets.hint("shuffle_hash"), "doc_id").drop("doc_id"), "family-texts")
+    compare, links = _compare(shingle, percent), "a long, b long"
     # about HUBS sets of a large family, chosen by their keys, stand in each of its blocks
-    hubs = (large.where(F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks") * BLOCK_SETS) < HUBS)
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    near = write_once(blocks.unionByName(hubs).repartition("family", "block").groupBy("family", "block")
-                      .applyInArrow(_compare(percent), links), "near")
-    if not large.limit(1).count():
+    hubs = (texts.where("blocks > 1").where(F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks") * BLOCK_SETS) < HUBS)
+            .withColumn("block", _every("blocks")))
+    near = write_once(texts.unionByName(hubs).repartition("family", "block").groupBy("family", "block")
+                      .applyInArrow(compare, links), "near")
+    large = sets.where("blocks > 1").drop("doc_id")
+    if large.isEmpty():
         return near
-    roots = components(near)
-    labelled = (large.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    labelled = (large.join(components(near).withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("root", F.coalesce("root", "key")))
     main = (labelled.groupBy("family", "root").count().groupBy("family")
             .agg(F.max(F.struct("count", "root")).alias("most")).select("family", F.col("most.root").alias("main")))
     rest = labelled.join(main, "family").where("root != main").drop("root", "main")
-    left = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    asked = (rest.join(left, "family").withColumn("part", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")))
-             .withColumn("block", every))
-    against = large.join(left, "family").withColumn("part", parts)
-    far = (asked.unionByName(against).repartition("family", "block", "part").groupBy("family", "block", "part")
-           .applyInArrow(_compare(percent), links))
+    parts = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    asked = (rest.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")))
+             .withColumn("block", _every("blocks")))
+    against = large.join(parts, "family").withColumn("part", _every("parts"))
+    places = asked.unionByName(against).select("key", "family", "block", "part")
+    far = (places.join(texts.select("key", "text"), "key").repartition("family", "block", "part")
+           .groupBy("family", "block", "part").applyInArrow(compare, links))
     return near.unionByName(far)
 
 
@@ -294,14 +296,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     shared = (rows.repartition(F.shiftright("signature", 1)).sortWithinPartitions("signature", "key")
               .mapInArrow(_links_to_first, "a long, b long"))
     families = components(shared)
-    members = families.select(F.col("node").alias("key"), F.col("root").alias("family")).unionByName(
-        families.select(F.col("root").alias("key"), F.col("root").alias("family")).distinct())
-    one = keys.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = members.join(one, "key").select("doc_id", "key", "family")
-    sets = write_once(
-        docs.join(wanted.hint("shuffle_hash"), "doc_id").select("key", "family", "text")
-        .mapInArrow(_sets(shingle), "key long, family long, n long, shingles binary"), "sets")
-    roots = components(_family_links(sets, percent))
+    sets = write_once(_in_blocks(keys, families), "families")
+    roots = components(_family_links(docs, sets, percent, shingle))
     named = (keys.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
