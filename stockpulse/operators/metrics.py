@@ -15,10 +15,9 @@ Scale notes
 -----------
 * The aggregation is a partial (map-side) plus final hash aggregate, so a hot
   day or a hot item only ever sends one partial row per task over the wire.
-* The item dimension is broadcast only after ``items_fit_broadcast`` has
-  counted it against a row bound.  Beyond the bound the lines are first
-  reduced to one row per ``(date, item_id, dimension)`` and then joined with a
-  shuffle, which keeps a hot item from landing as raw lines in one task.
+* Lines are reduced to one row per ``(date, item_id, dimension)`` before they
+  are joined to the item dimension, which keeps a hot item from landing as raw
+  lines in one task; Spark picks the join.
 * The same ``evaluate`` accepts pre-aggregated lines (``preaggregate_*``),
   because a sum of partial sums is the sum: ``metric_points`` reduces each
   line table once and derives all of its series from that small table.
@@ -41,9 +40,6 @@ from stockpulse.operators import aggregate as A
 # Category allow-list of the two item-level series (matched exactly).
 DEFAULT_CATEGORIES = ("DOME KITS", "FRAME ASSEMBLY")
 
-# Largest item dimension (in rows) that is shipped to every task whole.
-BROADCAST_ITEM_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Series:
@@ -101,31 +97,19 @@ POINTS_SCHEMA = T.StructType(
 )
 
 
-def items_fit_broadcast(items: DataFrame, max_rows: int = BROADCAST_ITEM_ROWS) -> bool:
-    """Whether the item dimension is small enough to be broadcast.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return items.limit(max_rows + 1).count() <= max_rows
-
-
 def item_categories(items: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
     """``item_id, category`` of the item rows, optionally only allowed categories."""
     dim = items.select("item_id", "category")
     return dim if categories is None else A.in_categories(dim, categories)
 
 
-def with_category(lines: DataFrame, items: DataFrame, broadcast_items: bool) -> DataFrame:
+def with_category(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Pair each line with every item row of its id (inner equi-join).
 
     Lines with a NULL or unknown id drop out; an id with k item rows yields
     the line k times, each with that row's category.
     """
-    dim = items.select("item_id", "category")
-    if broadcast_items:
-        dim = F.broadcast(dim)
-    return lines.join(dim, "item_id", "inner")
+    return lines.join(items.select("item_id", "category"), "item_id", "inner")
 
 
 def _round(series: Series, total: F.Column) -> F.Column:
@@ -139,7 +123,6 @@ def evaluate(
     lines: DataFrame,
     items: DataFrame | None = None,
     categories: Sequence[str] = DEFAULT_CATEGORIES,
-    broadcast_items: bool | None = None,
 ) -> DataFrame:
     """Compute one series as ``date, [dimension], metric`` from its line table.
 
@@ -151,14 +134,11 @@ def evaluate(
             raise ValueError(f"{series.series_id} needs the item dimension")
         allowed = categories if series.join == "allow_list" else None
         dim = item_categories(items, allowed)
-        if broadcast_items is None:
-            broadcast_items = items_fit_broadcast(items)
-        if not broadcast_items:
-            line_keys = ["date", "item_id"] + (
-                [series.dimension] if series.dimension not in (None, "category") else []
-            )
-            lines = lines.groupBy(*line_keys).agg(F.sum(series.measure).alias(series.measure))
-        lines = with_category(lines, dim, broadcast_items)
+        line_keys = ["date", "item_id"] + (
+            [series.dimension] if series.dimension not in (None, "category") else []
+        )
+        lines = lines.groupBy(*line_keys).agg(F.sum(series.measure).alias(series.measure))
+        lines = with_category(lines, dim)
     summed = A.daily_sum_by(lines, series.measure, keys[1:], "total")
     return summed.select(*keys, _round(series, F.col("total")).alias("metric"))
 
@@ -185,40 +165,32 @@ def sales_amount_by_department(sales_lines: DataFrame) -> DataFrame:
 
 
 def sales_amount_by_item(sales_lines: DataFrame, items: DataFrame,
-                         categories: Sequence[str] = DEFAULT_CATEGORIES,
-                         broadcast_items: bool | None = None) -> DataFrame:
-    return evaluate(SERIES_BY_ID["sales_amount_by_item"], sales_lines, items, categories,
-                    broadcast_items)
+                         categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
+    return evaluate(SERIES_BY_ID["sales_amount_by_item"], sales_lines, items, categories)
 
 
 def units_built(build_lines: DataFrame) -> DataFrame:
     return evaluate(SERIES_BY_ID["units_built"], build_lines)
 
 
-def units_built_by_category(build_lines: DataFrame, items: DataFrame,
-                            broadcast_items: bool | None = None) -> DataFrame:
-    return evaluate(SERIES_BY_ID["units_built_by_category"], build_lines, items,
-                    broadcast_items=broadcast_items)
+def units_built_by_category(build_lines: DataFrame, items: DataFrame) -> DataFrame:
+    return evaluate(SERIES_BY_ID["units_built_by_category"], build_lines, items)
 
 
 def units_shipped(shipment_lines: DataFrame) -> DataFrame:
     return evaluate(SERIES_BY_ID["units_shipped"], shipment_lines)
 
 
-def units_shipped_by_category(shipment_lines: DataFrame, items: DataFrame,
-                              broadcast_items: bool | None = None) -> DataFrame:
-    return evaluate(SERIES_BY_ID["units_shipped_by_category"], shipment_lines, items,
-                    broadcast_items=broadcast_items)
+def units_shipped_by_category(shipment_lines: DataFrame, items: DataFrame) -> DataFrame:
+    return evaluate(SERIES_BY_ID["units_shipped_by_category"], shipment_lines, items)
 
 
 def units_sold(sales_lines: DataFrame) -> DataFrame:
     return evaluate(SERIES_BY_ID["units_sold"], sales_lines)
 
 
-def units_sold_by_category(sales_lines: DataFrame, items: DataFrame,
-                           broadcast_items: bool | None = None) -> DataFrame:
-    return evaluate(SERIES_BY_ID["units_sold_by_category"], sales_lines, items,
-                    broadcast_items=broadcast_items)
+def units_sold_by_category(sales_lines: DataFrame, items: DataFrame) -> DataFrame:
+    return evaluate(SERIES_BY_ID["units_sold_by_category"], sales_lines, items)
 
 
 def units_sold_by_department(sales_lines: DataFrame) -> DataFrame:
@@ -226,10 +198,8 @@ def units_sold_by_department(sales_lines: DataFrame) -> DataFrame:
 
 
 def units_sold_by_item(sales_lines: DataFrame, items: DataFrame,
-                       categories: Sequence[str] = DEFAULT_CATEGORIES,
-                       broadcast_items: bool | None = None) -> DataFrame:
-    return evaluate(SERIES_BY_ID["units_sold_by_item"], sales_lines, items, categories,
-                    broadcast_items)
+                       categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
+    return evaluate(SERIES_BY_ID["units_sold_by_item"], sales_lines, items, categories)
 
 
 def preaggregate_sales(sales_lines: DataFrame) -> DataFrame:
@@ -291,8 +261,7 @@ def _emit(grouped: DataFrame, candidates: list[F.Column]) -> DataFrame:
 
 
 def sales_points(sales: DataFrame, items: DataFrame,
-                 categories: Sequence[str] = DEFAULT_CATEGORIES,
-                 broadcast_items: bool | None = None) -> DataFrame:
+                 categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
     """The seven sales series as points, from two grouping-sets aggregations.
 
     Day totals and day-by-department rows come from one pass over the lines;
@@ -301,8 +270,6 @@ def sales_points(sales: DataFrame, items: DataFrame,
     and exist only where such a pair exists).  ``sales`` may be raw lines or
     ``preaggregate_sales`` output.
     """
-    if broadcast_items is None:
-        broadcast_items = items_fit_broadcast(items)
     s = SERIES_BY_ID
     plain = sales.groupingSets([["date"], ["date", "department"]], "date", "department").agg(
         F.sum("quantity").alias("q"), F.sum("open_amount").alias("a"),
@@ -315,10 +282,9 @@ def sales_points(sales: DataFrame, items: DataFrame,
         F.when(total, _point(s["units_sold"], F.col("q"), None)),
         F.when(by_dept, _point(s["units_sold_by_department"], F.col("q"), dept)),
     ])
-    if not broadcast_items:
-        sales = sales.groupBy("date", "item_id", "item_name").agg(
-            F.sum("quantity").alias("quantity"), F.sum("open_amount").alias("open_amount"))
-    paired = with_category(sales, items, broadcast_items).withColumn(
+    sales = sales.groupBy("date", "item_id", "item_name").agg(
+        F.sum("quantity").alias("quantity"), F.sum("open_amount").alias("open_amount"))
+    paired = with_category(sales, items).withColumn(
         "allowed", F.col("category").isin(list(categories)))
     allowed = F.col("allowed")
     joined = paired.groupingSets([["date", "category"], ["date", "item_name"]],
@@ -344,7 +310,6 @@ def all_points(
     items: DataFrame,
     categories: Sequence[str] = DEFAULT_CATEGORIES,
     include_closed: bool = False,
-    broadcast_items: bool | None = None,
     closed_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Union of every series as points.
@@ -355,11 +320,9 @@ def all_points(
     evaluated one by one.  The closed orders' series is added only when
     ``include_closed`` is set; it needs the raw ``closed_lines``.
     """
-    if broadcast_items is None:
-        broadcast_items = items_fit_broadcast(items)
-    parts = [sales_points(lines_by_source["sales"], items, categories, broadcast_items)]
+    parts = [sales_points(lines_by_source["sales"], items, categories)]
     parts += [
-        to_points(s, evaluate(s, lines_by_source[s.source], items, categories, broadcast_items))
+        to_points(s, evaluate(s, lines_by_source[s.source], items, categories))
         for s in SERIES if s.source != "sales"
     ]
     if include_closed:

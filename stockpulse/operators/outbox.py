@@ -22,9 +22,7 @@ bounded by the byte cap, so no group can grow with the data.
 
 from __future__ import annotations
 
-import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,14 +104,23 @@ def series_rank(order: list[str] = SERIES_ORDER) -> Column:
 def chunk_records_by_count(records: DataFrame, n: int = 1000) -> DataFrame:
     """Cut the whole payload, in payload order, into chunks of ``n`` records.
 
-    Order: series (payload order), date, dimension value (NULL first).
-    ``position`` counts from 1; ``chunk_no = (position - 1) div n``.  Positions
+    ``position`` counts from 1; ``chunk_no = (position - 1) div n``.
+    """
+    if n < 1:
+        raise ValueError("chunk size must be a positive integer")
+    return in_payload_order(records).select(
+        "series_id", "date", "dimension_value", "position",
+        F.floor((F.col("position") - 1) / F.lit(n)).cast("bigint").alias("chunk_no"))
+
+
+def in_payload_order(records: DataFrame) -> DataFrame:
+    """The records with their ``position`` in the payload, from 1.
+
+    Order: series (payload order), date, dimension value (NULL first).  Positions
     are built from counts: a window within each series day, a window over the
     day totals of each series, and one over the handful of series totals, so
     no window holds more than one series' days.
     """
-    if n < 1:
-        raise ValueError("chunk size must be a positive integer")
     ranked = records.withColumn("series_rank", series_rank())
     in_day = Window.partitionBy("series_rank", "date").orderBy(
         F.col("dimension_value").asc_nulls_first())
@@ -130,11 +137,7 @@ def chunk_records_by_count(records: DataFrame, n: int = 1000) -> DataFrame:
         "series_rank", "date", (F.col("before") + F.col("in_series")).alias("day_offset"))
     joined = ranked.join(days, ["series_rank", "date"])
     position = (F.col("day_offset") + F.col("pos_in_day")).cast("bigint")
-    return joined.select(
-        "series_id", "date", "dimension_value",
-        position.alias("position"),
-        F.floor((position - 1) / F.lit(n)).cast("bigint").alias("chunk_no"),
-    )
+    return joined.select(*records.columns, position.alias("position"))
 
 
 def check_record_sizes(records: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> int:
@@ -186,11 +189,14 @@ def outbox_batches(records: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataF
     placed = pack_batches(records, max_bytes)
     grouped = placed.groupBy("series_id", "year", "raw_batch").agg(
         F.array_sort(F.collect_list(F.struct("offset", "record"))).alias("parts"))
-    numbered = grouped.withColumn(
+    key = ["series_id", "year", "raw_batch"]
+    # only the keys are numbered, so that no window holds bodies
+    numbers = placed.select(*key).distinct().withColumn(
         "batch_no",
-        (F.dense_rank().over(Window.partitionBy("series_id", "year").orderBy("raw_batch")) - 1)
+        (F.row_number().over(Window.partitionBy("series_id", "year").orderBy("raw_batch")) - 1)
         .cast("bigint"),
     )
+    numbered = grouped.join(numbers, key)
     body = F.concat(F.lit(BODY_PREFIX),
                     F.array_join(F.transform("parts", lambda p: p["record"]), ","),
                     F.lit(BODY_SUFFIX))
@@ -216,33 +222,22 @@ def outbox_summary(batches: DataFrame) -> DataFrame:
     )
 
 
-def _split_body(body: str) -> list[str]:
-    """The exact text of each element of a body's ``data`` array."""
-    decoder = json.JSONDecoder()
-    if not body.startswith(BODY_PREFIX) or not body.endswith(BODY_SUFFIX):
-        raise ValueError("not a request body")
-    out, i, end = [], len(BODY_PREFIX), len(body) - len(BODY_SUFFIX)
-    while i < end:
-        _, j = decoder.raw_decode(body, i)
-        out.append(body[i:j])
-        i = j + 1 if j < end and body[j] == "," else j
-        if j < end and body[j] != ",":
-            raise ValueError("records must be separated by commas")
-    return out
+def body_records(body: str) -> Column:
+    """The exact text of each record of the bodies in column ``body``.
 
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def body_records(bodies: pd.Series) -> pd.Series:
-    """Split request bodies into the exact text of their records (Arrow-batched)."""
-    return bodies.map(lambda b: None if b is None else _split_body(b))
+    Every record starts with a ``$`` key, and a quote within a string is escaped,
+    so ``,{"$`` stands only between two records.
+    """
+    inner = F.substr(F.col(body), F.lit(len(BODY_PREFIX) + 1),
+                     F.length(body) - F.lit(len(BODY_PREFIX) + len(BODY_SUFFIX)))
+    return F.split(inner, r',(?=\{"\$)')
 
 
 def records_roundtrip_check(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Per series: records expected, found in bodies, missing and extra (multiset compare).
 
     Spark's JSON reader re-spells numbers (``12.50`` becomes ``12.5``), so the
-    bodies are split by a small JSON-aware helper that keeps each record's
-    exact text; the comparison itself is a grouped count and an outer join.
+    bodies are split between records, which keeps each record's exact text; the comparison itself is a grouped count and an outer join.
     """
     want = records.groupBy("series_id", "record").agg(F.count("*").alias("n_want"))
     found = batches.select("series_id", F.explode(body_records("body")).alias("record"))
@@ -274,11 +269,7 @@ def serial_push_plan(records: DataFrame, limit: int = MAX_BODY_BYTES,
     Columns: ``target, slices, chunk_length, n_chunks, max_body_bytes, fits``
     (one row per tried target, the last one chosen).
     """
-    positioned = chunk_records_by_count(records, 1).select("series_id", "date",
-                                                            "dimension_value", "position")
-    sized = positioned.join(records.select("series_id", "date", "dimension_value", "n_bytes"),
-                            ["series_id", "date", "dimension_value"], "inner")
-    sized = sized.persist()
+    sized = in_payload_order(records).select("position", "n_bytes").persist()
     total = sized.agg(F.count("*").alias("n"), F.sum("n_bytes").alias("b")).first()
     n_records, record_bytes = int(total["n"] or 0), int(total["b"] or 0)
     spark = records.sparkSession
@@ -301,4 +292,6 @@ def serial_push_plan(records: DataFrame, limit: int = MAX_BODY_BYTES,
             break
         target -= step
     sized.unpersist()
+    if not rows[-1][-1]:
+        raise RecordTooLarge(f"no chunk length keeps every body within {limit} bytes")
     return spark.createDataFrame(rows, schema)

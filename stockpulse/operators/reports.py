@@ -53,13 +53,11 @@ def daily_kpis(sales_lines: DataFrame, work_orders: DataFrame, build_lines: Data
 
 
 def category_kpis(build_lines: DataFrame, shipment_lines: DataFrame, sales_lines: DataFrame,
-                  items: DataFrame, broadcast_items: bool | None = None) -> DataFrame:
+                  items: DataFrame) -> DataFrame:
     """Per day and category, the three category breakdowns side by side."""
-    if broadcast_items is None:
-        broadcast_items = metrics.items_fit_broadcast(items)
-    built = metrics.units_built_by_category(build_lines, items, broadcast_items)
-    shipped = metrics.units_shipped_by_category(shipment_lines, items, broadcast_items)
-    sold = metrics.units_sold_by_category(sales_lines, items, broadcast_items)
+    built = metrics.units_built_by_category(build_lines, items)
+    shipped = metrics.units_shipped_by_category(shipment_lines, items)
+    sold = metrics.units_sold_by_category(sales_lines, items)
     parts = [built.withColumnRenamed("metric", "units_built"),
              shipped.withColumnRenamed("metric", "units_shipped"),
              sold.withColumnRenamed("metric", "units_sold")]
@@ -103,11 +101,8 @@ def sales_rollup(sales_lines: DataFrame) -> DataFrame:
     return out.select("date", "department", "is_total", "open_amount", "units")
 
 
-def metric_consistency_check(sales_lines: DataFrame, items: DataFrame,
-                             broadcast_items: bool | None = None) -> DataFrame:
+def metric_consistency_check(sales_lines: DataFrame, items: DataFrame) -> DataFrame:
     """Per day: department breakdowns add up to totals; category sums match the join's reach."""
-    if broadcast_items is None:
-        broadcast_items = metrics.items_fit_broadcast(items)
     dated = sales_lines.where(F.col("date").isNotNull())
     amount = T.DecimalType(38, 12)
     by_dept = dated.groupBy("date", "department").agg(
@@ -116,7 +111,7 @@ def metric_consistency_check(sales_lines: DataFrame, items: DataFrame,
     totals = dated.groupBy("date").agg(F.sum("quantity").alias("q_right"),
                                        F.sum("open_amount").alias("a_right"))
     per_item = dated.groupBy("date", "item_id").agg(F.sum("quantity").alias("q"))
-    by_cat = metrics.with_category(per_item, items, broadcast_items).groupBy(
+    by_cat = metrics.with_category(per_item, items).groupBy(
         "date", "category").agg(F.sum("q").alias("q"))
     cat_left = by_cat.groupBy("date").agg(F.sum("q").alias("c_left"))
     rows_per_id = items.groupBy("item_id").agg(F.count("*").alias("k"))
@@ -139,11 +134,8 @@ def metric_consistency_check(sales_lines: DataFrame, items: DataFrame,
 
 
 def lines_with_category(build_lines: DataFrame, shipment_lines: DataFrame,
-                        sales_lines: DataFrame, items: DataFrame,
-                        broadcast_items: bool | None = None) -> DataFrame:
+                        sales_lines: DataFrame, items: DataFrame) -> DataFrame:
     """Every line paired with every item row of its id, in one long table."""
-    if broadcast_items is None:
-        broadcast_items = metrics.items_fit_broadcast(items)
     cols = ["date", "item_id", "item_name", "quantity"]
     no_amount = F.lit(None).cast(C.AMOUNT).alias("open_amount")
     lines = _union([
@@ -151,7 +143,7 @@ def lines_with_category(build_lines: DataFrame, shipment_lines: DataFrame,
         shipment_lines.select(F.lit("shipment").alias("entity"), *cols, no_amount),
         sales_lines.select(F.lit("salesorder").alias("entity"), *cols, "open_amount"),
     ])
-    joined = metrics.with_category(lines, items, broadcast_items)
+    joined = metrics.with_category(lines, items)
     return joined.select("entity", "date", "item_id", "item_name", "category", "quantity",
                          "open_amount")
 
@@ -227,39 +219,36 @@ def heavy_hitter_items(per_item: DataFrame, total: int, share: float = 0.01) ->
         "item_id", F.col("n").cast("double").alias("est_lines"))
 
 
-def daily_category_units(sales_lines: DataFrame, items: DataFrame,
-                         broadcast_items: bool | None = None) -> DataFrame:
+def daily_category_units(sales_lines: DataFrame, items: DataFrame) -> DataFrame:
     """Unrounded units ordered per day and category (dated lines only)."""
-    if broadcast_items is None:
-        broadcast_items = metrics.items_fit_broadcast(items)
     per_item = sales_lines.where(F.col("date").isNotNull()).groupBy("date", "item_id").agg(
         F.sum("quantity").alias("quantity"))
-    joined = metrics.with_category(per_item, items, broadcast_items)
+    joined = metrics.with_category(per_item, items)
     return joined.groupBy("date", "category").agg(F.sum("quantity").alias("units"))
 
 
 def forecast_units_sold(history: DataFrame, last_day: dt.date, horizon_days: int = 28,
-                        weeks: int = 8) -> DataFrame:
+                        half_life_weeks: int = 4) -> DataFrame:
     """Seasonal-median forecast of daily units per category for the next ``horizon_days``.
 
     ``history`` is ``date, category, units``.  For each category and weekday
-    the forecast is the median of that weekday's units over the last
-    ``weeks`` weeks up to ``last_day``, days without orders counting as 0.
-    The median keeps one-off spikes (a promotion day, a mistyped huge
-    quantity) from leaking into every future week.  Columns:
-    ``category, date, units_forecast, history_days``.
+    the forecast is the weighted median of that weekday's units over the whole
+    history up to ``last_day``, days without orders counting as 0.  A day's
+    weight halves every ``half_life_weeks``.  The median keeps one-off spikes
+    (a promotion day, a mistyped huge quantity) from leaking into every future
+    week.  Columns: ``category, date, units_forecast, history_days``.
     """
-    first_day = last_day - dt.timedelta(days=7 * weeks - 1)
-    recent = history.where((F.col("date") >= F.lit(first_day)) & (F.col("date") <= F.lit(last_day)))
+    known = history.where(F.col("date") <= F.lit(last_day))
     categories = history.select("category").distinct()
-    spine = categories.select(
-        "category",
-        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date"))
-    filled = spine.join(recent, ["category", "date"], "left").select(
+    spine = known.groupBy("category").agg(F.min("date").alias("first")).select(
+        "category", F.explode(F.sequence("first", F.lit(last_day))).alias("date"))
+    age = F.date_diff(F.lit(last_day), F.col("date")) / F.lit(7.0 * half_life_weeks)
+    filled = spine.join(known, ["category", "date"], "left").select(
         "category", F.dayofweek("date").alias("dow"),
-        F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("units"))
+        F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("units"),
+        F.greatest(F.lit(1), F.round(1_000_000 * F.pow(F.lit(0.5), age))).cast("long").alias("weight"))
     profile = filled.groupBy("category", "dow").agg(
-        F.median("units").alias("units_forecast"), F.count("*").alias("history_days"))
+        F.percentile("units", 0.5, F.col("weight")).alias("units_forecast"), F.count("*").alias("history_days"))
     horizon = categories.select(
         "category",
         F.explode(F.sequence(F.lit(last_day + dt.timedelta(days=1)),

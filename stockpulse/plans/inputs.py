@@ -60,10 +60,6 @@ class Landed:
     def work_orders(self) -> DataFrame:
         return flatten.flatten_work_orders(self.table("workorder_pages"))
 
-    @cached_property
-    def items_fit_broadcast(self) -> bool:
-        return metrics.items_fit_broadcast(self.items)
-
     def lines(self, source: str) -> DataFrame:
         return {
             "sales": self.sales_lines,

@@ -47,8 +47,7 @@ def compute_points(src: Landed, categories: Sequence[str] = metrics.DEFAULT_CATE
     done = storage.run_concurrently(jobs)
     items = done.pop("items")
     reduced = done
-    return metrics.all_points(reduced, items, categories, include_closed,
-                              metrics.items_fit_broadcast(items), closed_lines=src.sales_lines)
+    return metrics.all_points(reduced, items, categories, include_closed, closed_lines=src.sales_lines)
 
 
 def metric_points(spark: SparkSession, root: str, out: str | None = None,
@@ -122,7 +121,7 @@ def write_outbox(spark: SparkSession, batches: DataFrame, folder: str | None = N
     if bad:
         raise outbox.RecordTooLarge(
             f"body {bad[0].series_id}/{bad[0].year}/{bad[0].batch_no} has {bad[0].n_bytes} bytes")
-    path = storage.write_version(ready.repartition("series_id"), folder or outbox_dir(spark),
+    path = storage.write_version(ready, folder or outbox_dir(spark),
                                  fmt="json", partition_by=["series_id"])
     written = storage.read_version(spark, path, _outbox_file_schema(), fmt="json")
     return written.select(*[f.name for f in outbox.BATCHES_SCHEMA.fields])

@@ -29,7 +29,7 @@ def category_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per day and category: units built, shipped and sold."""
     src = Landed(spark, root)
     return reports.category_kpis(src.build_lines, src.shipment_lines, src.sales_lines,
-                                 src.items, src.items_fit_broadcast)
+                                 src.items)
 
 
 def department_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -51,14 +51,14 @@ def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 def metric_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     """Per day, whether breakdowns add up to their totals."""
     src = Landed(spark, root)
-    return reports.metric_consistency_check(src.sales_lines, src.items, src.items_fit_broadcast)
+    return reports.metric_consistency_check(src.sales_lines, src.items)
 
 
 def lines_with_category(spark: SparkSession, root: str) -> DataFrame:
     """Build, shipment and order lines enriched with the item category."""
     src = Landed(spark, root)
     return reports.lines_with_category(src.build_lines, src.shipment_lines, src.sales_lines,
-                                       src.items, src.items_fit_broadcast)
+                                       src.items)
 
 
 def backlog_by_item(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +104,7 @@ def forecast_units_sold(spark: SparkSession, root: str, horizon_days: int = 28,
                         weeks: int = 8) -> DataFrame:
     """Daily units per category for the weeks after the last ordered day."""
     src = Landed(spark, root)
-    history = reports.daily_category_units(src.sales_lines, src.items, src.items_fit_broadcast)
+    history = reports.daily_category_units(src.sales_lines, src.items)
     history = storage.materialize(history, "category-history")
     last_day = history.agg(F.max("date")).first()[0]
     if last_day is None:

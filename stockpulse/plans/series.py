@@ -47,8 +47,7 @@ def sales_amount_by_item(spark: SparkSession, root: str,
                          categories: Sequence[str] = metrics.DEFAULT_CATEGORIES) -> DataFrame:
     """Daily unshipped value per line item name, allowed categories only."""
     src = Landed(spark, root)
-    return metrics.sales_amount_by_item(src.sales_lines, src.items, categories,
-                                        src.items_fit_broadcast)
+    return metrics.sales_amount_by_item(src.sales_lines, src.items, categories)
 
 
 def units_built(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +58,7 @@ def units_built(spark: SparkSession, root: str) -> DataFrame:
 def units_built_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily units produced per item category."""
     src = Landed(spark, root)
-    return metrics.units_built_by_category(src.build_lines, src.items, src.items_fit_broadcast)
+    return metrics.units_built_by_category(src.build_lines, src.items)
 
 
 def units_shipped(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +69,7 @@ def units_shipped(spark: SparkSession, root: str) -> DataFrame:
 def units_shipped_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily units shipped per item category."""
     src = Landed(spark, root)
-    return metrics.units_shipped_by_category(src.shipment_lines, src.items,
-                                             src.items_fit_broadcast)
+    return metrics.units_shipped_by_category(src.shipment_lines, src.items)
 
 
 def units_sold(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +80,7 @@ def units_sold(spark: SparkSession, root: str) -> DataFrame:
 def units_sold_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily units ordered per item category."""
     src = Landed(spark, root)
-    return metrics.units_sold_by_category(src.sales_lines, src.items, src.items_fit_broadcast)
+    return metrics.units_sold_by_category(src.sales_lines, src.items)
 
 
 def units_sold_by_department(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +92,7 @@ def units_sold_by_item(spark: SparkSession, root: str,
                        categories: Sequence[str] = metrics.DEFAULT_CATEGORIES) -> DataFrame:
     """Daily units ordered per line item name, allowed categories only."""
     src = Landed(spark, root)
-    return metrics.units_sold_by_item(src.sales_lines, src.items, categories,
-                                      src.items_fit_broadcast)
+    return metrics.units_sold_by_item(src.sales_lines, src.items, categories)
 
 
 _ALLOWED = "('DOME KITS', 'FRAME ASSEMBLY')"

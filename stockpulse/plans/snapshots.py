@@ -87,13 +87,16 @@ def diff_points(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
 
 
 def merge_metric_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert the fresh points into the points table; points no longer produced are removed."""
+    """Upsert the fresh points into the points table; points no longer produced are removed.
+
+    The table is the merge's own, so that no other job's result hides a change.
+    """
     fresh = storage.materialize(publish.compute_points(Landed(spark, root)), "points")
     points_schema = fresh.schema
     folder = out or storage.tables_dir(spark, root)
-    stored = storage.read_table(spark, "metric_points", points_schema, folder)
+    stored = storage.read_table(spark, "merged_metric_points", points_schema, folder)
     flagged = storage.materialize(diff_points(stored, fresh), "merged-points")
-    storage.replace_table(spark, fresh, "metric_points", folder)
+    storage.replace_table(spark, fresh, "merged_metric_points", folder)
     return flagged
 
 

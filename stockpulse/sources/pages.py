@@ -28,7 +28,8 @@ def parse_page(body: Column | str, document: T.StructType | None = None) -> Colu
     """Parse a response body into its envelope struct, NULL unless the body is valid JSON.
 
     With ``document`` the envelope's ``data`` holds documents of that schema;
-    without it only ``status``, ``message`` and ``count`` are read.
+    without it only ``status``, ``message`` and ``count`` are read.  A field of
+    another type than the schema's is NULL and leaves the rest as it is.
     """
     fields = [
         T.StructField("status", T.StringType()),
@@ -42,7 +43,9 @@ def parse_page(body: Column | str, document: T.StructType | None = None) -> Colu
     parsed = F.from_json(body_col, schema, {"columnNameOfCorruptRecord": CORRUPT})
     names = [f.name for f in fields]
     clean = F.struct(*[parsed.getField(n).alias(n) for n in names])
-    return F.when(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), clean)
+    # a field of another type is marked as corrupt too, but the body is whole
+    whole = parsed.getField(CORRUPT).isNull() | F.try_parse_json(body_col).isNotNull()
+    return F.when(parsed.isNotNull() & whole, clean)
 
 
 def page_level(status: Column | str, count: Column | str) -> Column:

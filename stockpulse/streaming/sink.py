@@ -1,8 +1,9 @@
 """Where streaming jobs keep their progress and publish their current results.
 
 Each stream is named after its job and its source, so two sources never
-share progress.  Progress (offsets, state) lives under the shared
-checkpoint folder; results are published by ``foreachBatch`` as a new
+share progress.  Progress (offsets, state) lives beside the results, in a
+folder that stays the same in every session, so a new session goes on where
+the last one stopped; results are published by ``foreachBatch`` as a new
 version per micro-batch, named after the batch id.  A batch that is
 replayed after a failure rewrites the same content under a newer name of
 the same batch, so readers (``current``) always see one complete result.
@@ -26,7 +27,7 @@ def stream_name(job: str, source: str) -> str:
 
 def progress_dir(spark: SparkSession, name: str, part: str = "main") -> str:
     """The checkpoint location of one streaming query of stream ``name``."""
-    return storage._join(storage.checkpoint_dir(spark), "streams", name, part)
+    return storage._join(storage.tables_dir(spark), "stream-progress", name, part)
 
 
 def results_dir(spark: SparkSession, name: str) -> str:

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from stockpulse.functions import columns as C
 from stockpulse.operators import flatten
-from stockpulse.operators.metrics import items_fit_broadcast
 from stockpulse.sources import landed
 from stockpulse.sources.landed import DOCUMENT_KEY
 from stockpulse.streaming import sink
@@ -30,6 +29,12 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("metric", T.DecimalType(38, 2)),
 ])
 
+ITEM_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("units", T.DecimalType(38, 6)),
+])
+
 CATEGORY_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("category", T.StringType()),
@@ -96,19 +101,18 @@ def stream_units_sold_by_category(spark: SparkSession, root: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily units ordered per category, kept current as sales orders land.
 
-    The item dimension is read whole (it is a small, slowly changing table)
-    and joined to each micro-batch's lines; it is broadcast only when its
-    row count is under the broadcast bound.
+    The stream keeps one sum per day and item.  The item dimension is joined
+    when the result is read, so an item that lands after its orders counts.
     """
     source = landed.table_path(root, "sales_orders")
     name = sink.stream_name("stream_units_sold_by_category", source)
     items = flatten.flatten_items(landed.item_catalog(spark, root)).select("item_id", "category")
-    if items_fit_broadcast(items):
-        items = F.broadcast(items)
     docs = landed.read_table_stream(spark, root, "sales_orders", max_files_per_trigger)
-    lines = stream_lines(docs, "lines").join(items, "item_id", "inner")
-    totals = lines.groupBy("date", "category").agg(
-        C.round_half_up(F.sum("quantity"), 2).alias("metric"))
-    _, out = run_to_table(spark, totals, name, CATEGORY_SCHEMA)
-    result = sink.current(spark, out, CATEGORY_SCHEMA)
-    return result if result is not None else spark.createDataFrame([], CATEGORY_SCHEMA)
+    totals = stream_lines(docs, "lines").groupBy("date", "item_id").agg(
+        F.sum("quantity").cast(T.DecimalType(38, 6)).alias("units"))
+    _, out = run_to_table(spark, totals, name, ITEM_SCHEMA)
+    result = sink.current(spark, out, ITEM_SCHEMA)
+    if result is None:
+        return spark.createDataFrame([], CATEGORY_SCHEMA)
+    return result.join(items, "item_id").groupBy("date", "category").agg(
+        C.round_half_up(F.sum("units"), 2).cast(T.DecimalType(38, 2)).alias("metric"))

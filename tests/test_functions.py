@@ -99,6 +99,14 @@ def test_parse_page_rejects_cut_off_bodies(spark):
     assert all(r.p is None and r.lvl == "error" for r in out[1:])
 
 
+def test_a_mistyped_field_leaves_the_rest_of_its_page(spark):
+    # A response body made up for the test; one field has the wrong type.
+    page = '{"status":"ok","count":2,"data":[{"id":1,"closed":"x","date":"2024-01-01"},{"id":2,"closed":true}]}'
+    df = spark.createDataFrame([(page,)], "body string")
+    data = df.select(parse_page("body", schemas.WORK_ORDER_DOC).alias("p")).first().p.data
+    assert [(d.id, d.closed, d.date) for d in data] == [(1, None, "2024-01-01"), (2, True, None)]
+
+
 def test_page_level(spark):
     df = spark.createDataFrame([("ok", 5), ("ok", 0), ("ok", None), ("error", 5), (None, 5),
                                 ("OK", 5)], "status string, count int")

@@ -56,6 +56,16 @@ def random_records(spark, n=3000, seed=7):
     return outbox.metric_records(pts)
 
 
+def split_body(body):
+    """The exact text of each record, found by a JSON decoder."""
+    out, i, decoder = [], len('{"data":['), json.JSONDecoder()
+    while body[i:] != "]}":
+        end = decoder.raw_decode(body, i)[1]
+        out.append(body[i:end])
+        i = end + (body[end] == ",")
+    return out
+
+
 @pytest.mark.parametrize("cap", [300, 1_000, 20_000, 500_000])
 def test_batches_obey_the_laws(spark, cap):
     records = random_records(spark)
@@ -70,7 +80,7 @@ def test_batches_obey_the_laws(spark, cap):
     got = []
     for b in sorted(batches, key=lambda b: (b.series_id, b.year, b.batch_no)):
         assert b.body.startswith('{"data":[') and b.body.endswith("]}")
-        elements = outbox._split_body(b.body)
+        elements = split_body(b.body)
         assert len(elements) == b.n_records
         got.extend((b.series_id, b.year, e) for e in elements)
     assert sorted(got) == want
@@ -81,7 +91,7 @@ def test_batches_obey_the_laws(spark, cap):
     for key in per_key:
         seq = [order[(key[0], key[1], e)] for b in sorted(
             (b for b in batches if (b.series_id, b.year) == key), key=lambda b: b.batch_no)
-            for e in outbox._split_body(b.body)]
+            for e in split_body(b.body)]
         assert seq == sorted(seq)
 
 
@@ -131,9 +141,13 @@ def test_count_chunks(spark):
 
 def test_serial_push_plan_fits(spark):
     records = random_records(spark, n=800)
-    plan = outbox.serial_push_plan(records, limit=3_000).collect()
+    plan = outbox.serial_push_plan(records, limit=3_000, step=100).collect()
     assert plan[-1].fits and all(not p.fits for p in plan[:-1])
     assert plan[-1].max_body_bytes <= 3_000
+    # records without a dimension value count as well
+    assert plan[-1].n_chunks == -(-records.count() // plan[-1].chunk_length)
+    with pytest.raises(outbox.RecordTooLarge):
+        outbox.serial_push_plan(records, limit=20, step=10)
 
 
 def test_publish_writes_a_complete_outbox(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Physical plans: native expressions only, pruned scans, checked broadcasts, no rescans."""
+"""Physical plans: native expressions only, pruned scans, lines reduced before joins, no rescans."""
 
 from __future__ import annotations
 
@@ -36,11 +36,10 @@ def test_scan_reads_only_the_needed_nested_fields(spark, tiny):
         assert unused not in read
 
 
-def test_item_dimension_is_broadcast_after_its_size_check(spark, tiny):
-    src = Landed(spark, tiny)
-    assert src.items_fit_broadcast
-    plan = plan_of(series.units_sold_by_category(spark, tiny))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_lines_are_reduced_before_they_meet_the_item_dimension(spark, tiny):
+    logical = series.units_sold_by_category(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    join = logical[logical.index("Join Inner"):]
+    assert "Aggregate [date" in join and "ResolvedHint" not in join
 
 
 def test_points_are_derived_from_reduced_tables_without_rescans(spark, tiny):

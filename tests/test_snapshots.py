@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockpulse.plans import snapshots
+from stockpulse.plans import publish, snapshots
 from tests.landing import edge_tables, landing, ref, sales_line, write_landing
 
 
@@ -47,6 +47,7 @@ def test_points_merge_flags_changes_and_drops_stale_points(spark, tmp_path):
     out = str(tmp_path / "tables")
     tables = edge_tables()
     first = write_landing(spark, tables, str(tmp_path / "a"))
+    publish.metric_points(spark, first)
     initial = snapshots.merge_metric_points(spark, first, out)
     assert initial.where(~F.col("changed")).count() == 0
     rerun = snapshots.merge_metric_points(spark, first, out)

@@ -57,6 +57,38 @@ def test_units_shipped_stream_with_late_files(spark, tiny, tmp_path):
     assert again == full
 
 
+def test_streams_go_on_in_a_new_session(spark, odd, tmp_path):
+    """A new session has another checkpoint folder; progress must not depend on it."""
+    target = str(tmp_path / "landing")
+    held = shuffled_landing(spark, odd, target, ["shipments", "page_log"], hold_back="shipments")
+    late = shuffled_landing(spark, odd, str(tmp_path / "log"), ["page_log"], hold_back="page_log")
+    log = str(tmp_path / "log")
+    stream_units.stream_units_shipped(spark, target, max_files_per_trigger=1)
+    stream_pages.stream_page_check(spark, log, max_files_per_trigger=1)
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "other-session"))
+    try:
+        release(spark, held)
+        release(spark, late)
+        assert spark_rows(stream_units.stream_units_shipped(spark, target)) == spark_rows(series.units_shipped(spark, odd))
+        want = fetch_checks.check_pages(spark, odd).where(F.col("entity") != "workorder")
+        assert spark_rows(stream_pages.stream_page_check(spark, log)) == spark_rows(want)
+        alerts = stream_pages.page_alerts(spark, log).collect()
+        assert len({(a.entity, a.pass_id, a.start, a.attempt) for a in alerts}) == len(alerts) > 0
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)
+
+
+def test_items_that_land_after_their_orders_count(spark, tiny, tmp_path):
+    target = str(tmp_path / "landing")
+    held = shuffled_landing(spark, tiny, target, ["sales_orders", "item_catalog"], hold_back="item_catalog")
+    stream_units.stream_units_sold_by_category(spark, target)
+    release(spark, held)
+    got = spark_rows(stream_units.stream_units_sold_by_category(spark, target))
+    assert got == spark_rows(series.units_sold_by_category(spark, tiny))
+
+
 def test_units_built_stream(spark, tiny, tmp_path):
     target = str(tmp_path / "landing")
     shuffled_landing(spark, tiny, target, ["builds"])
