@@ -13,8 +13,8 @@ at least one segment, and usually many, then hold the same subset of both sets.
   indexed by the whole and by its one-deletion neighbourhood.
 
 Sets that share a probed signature form families.  Within a family all sets are
-compared exactly, in blocks of bounded size.  In a family of many blocks, each
-block also holds a few sets of the others; what these don't already link to the
+compared exactly, in blocks of bounded size.  A family of many blocks is first
+split by size bands.  If that leaves it with many blocks, each block also holds a few sets of the others; what these don't already link to the
 family's largest class is then compared with every block.
 """
 
@@ -34,7 +34,7 @@ from stockpulse.llm.shared import write_once
 _ROW = np.uint64(48)
 _LOW = np.uint64(2**48 - 1)
 _MOST_WORDS = 2**40
-BLOCK_SETS = 400
+BLOCK_SETS = 800
 BLOCK_SHINGLES = 1_000_000
 HUBS = 40
 
@@ -240,16 +240,30 @@ def _every(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _in_blocks(keys: DataFrame, families: DataFrame) -> DataFrame:
-    """The sets of all families: ``key``, one document that has it, ``family``, its ``blocks`` and the set's ``block``."""
+def _sized(members: DataFrame) -> DataFrame:
+    """Each family's number of blocks, where there are more than one."""
+    return members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("blocks > 1")
+
+
+def _in_blocks(keys: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """The sets of all families: ``key``, one document that has it, ``family``, its ``blocks`` and the set's ``block``.
+
+    A family of many blocks falls apart into one for each pair of neighbouring
+    size bands, as sets of other sizes can't be similar.
+    """
     root = F.col("root").alias("family")
     members = families.select(F.col("node").alias("key"), root).unionByName(
         families.select(F.col("root").alias("key"), root).distinct())
     one = keys.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     members = members.join(one, "key")
-    large = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("blocks > 1")
-    return (members.join(large, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    band = F.size(F.filter(F.lit(Bands(percent).edges.tolist()), lambda edge: edge <= F.col("n")))
+    bands = F.when(F.col("blocks").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.array(band, band - 1))
+    members = write_once(
+        members.join(_sized(members), "family", "left").withColumn("band", F.explode(bands))
+        .withColumn("family", F.when(F.col("band").isNull(), F.col("family")).otherwise(F.xxhash64("family", "band")))
+        .select("key", "doc_id", "n", "family"), "members")
+    return (members.join(_sized(members), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
             .select("key", "doc_id", "family", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")))
 
 
@@ -275,7 +289,7 @@ def _family_links(docs: DataFrame, sets: DataFrame, percent: int, shingle: int)
              .withColumn("block", _every("blocks")))
     against = large.join(parts, "family").withColumn("part", _every("parts"))
     places = asked.unionByName(against).select("key", "family", "block", "part")
-    far = (places.join(texts.select("key", "text"), "key").repartition("family", "block", "part")
+    far = (places.join(texts.select("key", "family", "text"), ["key", "family"]).repartition("family", "block", "part")
            .groupBy("family", "block", "part").applyInArrow(compare, links))
     return near.unionByName(far)
 
@@ -296,7 +310,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     shared = (rows.repartition(F.shiftright("signature", 1)).sortWithinPartitions("signature", "key")
               .mapInArrow(_links_to_first, "a long, b long"))
     families = components(shared)
-    sets = write_once(_in_blocks(keys, families), "families")
+    sets = write_once(_in_blocks(keys, families, percent), "families")
     roots = components(_family_links(docs, sets, percent, shingle))
     named = (keys.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))
