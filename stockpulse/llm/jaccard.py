@@ -14,8 +14,9 @@ at least one segment, and usually many, then hold the same subset of both sets.
 
 Sets that share a probed signature form families.  Within a family all sets are
 compared exactly, in blocks of bounded size.  A family of many blocks is first
-split by size bands.  If that leaves it with many blocks, each block also holds a few sets of the others; what these don't already link to the
-family's largest class is then compared with every block.
+split by size bands.  If that leaves it with many blocks, each block also holds
+a few sets of the others; what these don't already link to the family's largest
+class is then compared with every block.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from stockpulse.llm.shared import write_once
 _ROW = np.uint64(48)
 _LOW = np.uint64(2**48 - 1)
 _MOST_WORDS = 2**40
-BLOCK_SETS = 800
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SETS = 400
+BLOCK_SHINGLES = 500_000
 HUBS = 40
 
 
