@@ -92,27 +92,16 @@ def test_landed_copies_count_once(spark, edge):
     assert Landed(spark, edge).items.count() == 3
 
 
-def test_broadcast_and_shuffle_paths_agree(spark, edge):
-    src = Landed(spark, edge)
-    for spec in metrics.SERIES:
-        if not spec.join:
-            continue
-        small = metrics.evaluate(spec, src.lines(spec.source), src.items, ["PODS"], True)
-        large = metrics.evaluate(spec, src.lines(spec.source), src.items, ["PODS"], False)
-        assert rows(small) == rows(large), spec.series_id
-
-
 def test_sales_points_agree_with_per_series_evaluation(spark, edge):
     src = Landed(spark, edge)
     reduced = metrics.preaggregate_sales(src.sales_lines)
-    for broadcast in (True, False):
-        combined = rows(metrics.sales_points(reduced, src.items, ["PODS"], broadcast))
-        single = []
-        for spec in metrics.SERIES:
-            if spec.source == "sales":
-                single += rows(metrics.to_points(
-                    spec, metrics.evaluate(spec, src.sales_lines, src.items, ["PODS"], broadcast)))
-        assert combined == sorted(single)
+    combined = rows(metrics.sales_points(reduced, src.items, ["PODS"]))
+    single = []
+    for spec in metrics.SERIES:
+        if spec.source == "sales":
+            single += rows(metrics.to_points(
+                spec, metrics.evaluate(spec, src.sales_lines, src.items, ["PODS"])))
+    assert combined == sorted(single)
 
 
 def test_item_in_both_sweeps_doubles_joined_sums(spark, tmp_path):
