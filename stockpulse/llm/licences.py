@@ -110,7 +110,7 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> dict:
         if phrase == _TAG:
             continue
         if phrase in PHRASES:
-            places.append(plain.count(b" ", 0, end - len(phrase) - 1))
+            places.append(end - len(phrase) - 1)
             base.add(PHRASES[phrase])
         else:
             labels.add(NOTICES[phrase])
@@ -119,9 +119,11 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> dict:
             found, value = evaluate(expression)
             labels |= found
             score = max(score, value)
+    # a word's number is that of the spaces before it
+    first, last = (plain.count(b" ", 0, at) if places else None for at in (min(places, default=0), max(places, default=0)))
     noticed = base | (labels & set(NOTICES.values()))
-    return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
-            "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
+    return {"n_words": len(words), "n_base": len(places), "first_word": first, "last_word": last,
+            "base_labels": ",".join(sorted(base)),
             "labels": ",".join(sorted(base | labels)), "score": max([score, *map(restriction, noticed)])}
 
 
