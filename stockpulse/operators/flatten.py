@@ -130,16 +130,16 @@ def parse_work_order_pages(pages: DataFrame) -> DataFrame:
 def work_order_documents(workorder_pages: DataFrame) -> DataFrame:
     """Documents of the highest attempt of every work-order page.
 
-    Columns: ``pass_id, archived, start, attempt, pos, id, date, closed``;
+    Columns: ``pass_id, archived, start, attempt, fetched_at, pos, id, date, closed``;
     ``pos`` is the document's 0-based place in the page's data.
     """
     latest = parse_work_order_pages(latest_attempts(workorder_pages))
     docs = latest.select(
-        "pass_id", "archived", "start", "attempt",
+        "pass_id", "archived", "start", "attempt", "fetched_at",
         F.posexplode("page.data").alias("pos", "doc"),
     )
     return docs.select(
-        "pass_id", "archived", "start", "attempt", "pos",
+        "pass_id", "archived", "start", "attempt", "fetched_at", "pos",
         F.col("doc.id").alias("id"), F.col("doc.date").alias("date"),
         F.col("doc.closed").alias("closed"),
     )
@@ -147,8 +147,12 @@ def work_order_documents(workorder_pages: DataFrame) -> DataFrame:
 
 def flatten_work_orders(workorder_pages: DataFrame) -> DataFrame:
     """Work orders: ``date, work_order_id, is_open``; NULL or absent closed counts as open."""
-    docs = work_order_documents(workorder_pages)
-    return docs.select(
+    return work_order_rows(work_order_documents(workorder_pages))
+
+
+def work_order_rows(documents: DataFrame) -> DataFrame:
+    """``flatten_work_orders`` over documents that were already read from their pages."""
+    return documents.select(
         C.day_of("date").alias("date"),
         F.col("id").alias("work_order_id"),
         C.is_open("closed").alias("is_open"),

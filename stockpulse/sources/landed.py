@@ -34,6 +34,10 @@ def table_schema(table: str):
     return {
         "page_log": schemas.PAGE_LOG,
         "workorder_pages": schemas.WORKORDER_PAGES,
+        "page_bodies": schemas.PAGE_BODIES,
+        "item_sweeps": schemas.ITEM_SWEEPS,
+        "outbox_bodies": schemas.OUTBOX_BODIES,
+        "push_responses": schemas.PUSH_RESPONSES,
         **{name: schema for name, (_, schema) in schemas.LANDED_TABLES.items()},
     }[table]
 

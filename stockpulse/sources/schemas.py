@@ -116,6 +116,41 @@ WORKORDER_PAGES = T.StructType(
     ]
 )
 
+# Raw response bodies of the other entities' sweeps.
+PAGE_BODIES = T.StructType([T.StructField("entity", T.StringType()), *WORKORDER_PAGES.fields])
+
+# The item master, swept again and again.
+ITEM_SWEEPS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("category", REF),
+        *LANDING_FIELDS,
+    ]
+)
+
+# Request bodies made for the dashboard, and the attempts to push them.
+OUTBOX_BODIES = T.StructType(
+    [
+        T.StructField("body_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("body_no", T.IntegerType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+PUSH_RESPONSES = T.StructType(
+    [
+        T.StructField("body_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("response", T.StringType()),
+    ]
+)
+
 # A work-order document inside a response body.  Only the fields the job
 # uses are declared; the JSON reader skips the rest (memos and the like).
 WORK_ORDER_DOC = T.StructType(
