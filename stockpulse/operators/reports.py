@@ -115,8 +115,7 @@ def metric_consistency_check(sales_lines: DataFrame, items: DataFrame) -> DataFr
         "date", "category").agg(F.sum("q").alias("q"))
     cat_left = by_cat.groupBy("date").agg(F.sum("q").alias("c_left"))
     rows_per_id = items.groupBy("item_id").agg(F.count("*").alias("k"))
-    reach = per_item.join(rows_per_id, "item_id", "left").groupBy("date").agg(
-        F.sum(F.col("q") * F.coalesce(F.col("k"), F.lit(0))).alias("c_right"))
+    reach = per_item.join(rows_per_id, "item_id").groupBy("date").agg(F.sum(F.col("q") * F.col("k")).alias("c_right"))
     days = totals.join(dept_sum, "date", "left").join(cat_left, "date", "left").join(
         reach, "date", "left")
 

@@ -186,8 +186,8 @@ cat AS (SELECT l.date, i.category, sum(l.quantity) AS q FROM dated l JOIN items
         GROUP BY ALL),
 cat_left AS (SELECT date, sum(q) AS c_left FROM cat GROUP BY date),
 k AS (SELECT item_id, count(*) AS k FROM items GROUP BY item_id),
-reach AS (SELECT l.date, sum(l.quantity * coalesce(k.k, 0)) AS c_right
-          FROM dated l LEFT JOIN k USING (item_id) GROUP BY l.date),
+reach AS (SELECT l.date, sum(l.quantity * k.k) AS c_right
+          FROM dated l JOIN k USING (item_id) GROUP BY l.date),
 days AS (SELECT * FROM tot LEFT JOIN dept_sum USING (date) LEFT JOIN cat_left USING (date)
          LEFT JOIN reach USING (date))
 SELECT 'units_by_department' AS check_name, date, q_left::DECIMAL(38,12) AS left_value,
