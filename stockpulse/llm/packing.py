@@ -1,6 +1,7 @@
 """Packing of documents into token sequences, related documents together.
 
-Each input partition is packed in shards of bounded size.  A shard has an
+Related documents of the whole corpus are first brought together (see ``related``).
+Each partition is then packed in shards of bounded size.  A shard has an
 inverted index over its documents' tokens.  The document at the start of a window
 is its seed: the unused documents with the highest BM25 scores for the seed's most
 telling tokens follow it, until the window is full.  The last one is cut there,
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from stockpulse.llm import related
 from stockpulse.llm import texts as tx
 
 #: Tokens of a shard, and documents; a longer document is a shard of its own.
@@ -200,13 +202,13 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 1024) -> DataFram
     of the document before it; ``length``; ``tokens``, its ids as little-endian
     unsigned 32-bit numbers; ``doc_tokens``, all of the document's, with the id 0
     that ends it; ``sequence_id`` and ``offset``, its place.  Sequences have no gaps;
-    the last one of each input partition may be shorter than the window.
+    the last one of each partition may be shorter than the window.
 
     A null or empty text is one token, the end.  Repeated rows are packed each time,
     and a null ``doc_id`` stays null.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    return docs.select("doc_id", "text").mapInArrow(
+    return related.together(docs).mapInArrow(
         _pack(tokenizer, window), "doc_id long, start long, length long, tokens binary, doc_tokens long, "
                                   "sequence_id long, offset long")

@@ -64,5 +64,19 @@ def test_related_documents_share_a_window():
     assert sum(a % 8 == b % 8 for a, b in zip(order, order[1:])) >= 70
 
 
+def test_related_documents_meet_across_partitions(spark):
+    rng = np.random.default_rng(2)
+    # invented words: 40 topics of 5 documents, one in each input partition
+    rows = [(40 * k + topic, " ".join(f"t{topic}w{w}" if w % 2 else f"common{w}" for w in rng.integers(0, 60, 60)))
+            for k in range(5) for topic in range(40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), "doc_id long, text string")
+    out = packing.packed(docs, packing.default_tokenizer(), 1024).collect()
+    windows = defaultdict(set)
+    for r in out:
+        windows[r.sequence_id].add(r.doc_id)
+    beside = {d for held in windows.values() for d in held if any(e != d and e % 40 == d % 40 for e in held)}
+    assert len(beside) >= 180
+
+
 def test_no_rows(spark):
     assert packing.packed(spark.createDataFrame([], SCHEMA), packing.default_tokenizer()).collect() == []
