@@ -1,6 +1,7 @@
 """Unigram segmentation of texts into the pieces of a SentencePiece vocabulary.
 
-A text falls into pre-tokens, each a space or line break with what follows it.
+A text falls into pre-tokens, each a run of spaces or a line break with what follows
+it.  No piece of the vocabulary goes on from another character to a space or line break.
 The distinct pre-tokens of a slice go into a trie of their prefixes; a node's
 forward score joins the scores of all pieces that end there with those of the
 nodes where they start, and is found once for all pre-tokens that share the prefix.
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm import texts as tx
 
-#: A longer pre-token is cut into parts of this many bytes.
-LONGEST = 64
+#: Prefixes whose pieces are looked up together, at least.
+LOOKED_UP = 100_000
 #: A byte's log probability below that of the rarest piece.
 BYTE_PENALTY = 5.0
 SLICE = 1_000_000
@@ -80,18 +81,14 @@ class Vocabulary:
 
 
 def pretokens(texts: tx.Texts) -> tx.Words:
-    """Spans that cover each text, cut before spaces and line breaks and after ``LONGEST`` bytes."""
+    """Spans that cover each text, cut before line breaks and runs of spaces."""
     data = texts.bytes
     cut = np.zeros(len(data) + 1, bool)
     cut[:-1] = (data == 32) | (data == 10)
+    cut[1:-1] &= (data[1:] != 32) | (data[:-1] != 32)
     cut[texts.bounds] = True
     starts = np.flatnonzero(cut[:-1])
-    ends = np.r_[starts[1:], len(data)][:len(starts)]
-    parts = (ends - starts + LONGEST - 1) // LONGEST
-    if (parts > 1).any():
-        starts = np.repeat(starts, parts) + LONGEST * tx.ranges(np.zeros(len(parts), np.int64), parts)
-        ends = np.r_[starts[1:], len(data)]
-    return tx.Words(texts, starts, ends)
+    return tx.Words(texts, starts, np.r_[starts[1:], len(data)][:len(starts)])
 
 
 class Trie:
@@ -101,20 +98,27 @@ class Trie:
         codes, sizes = tx.byte_codes(), ends - starts
         depth = tx.ranges(np.ones(len(sizes), np.int64), sizes)
         begin = np.repeat(starts, sizes)
-        prefix = tx.mix(tx.span_hashes(data, begin, begin + depth, codes)) >> np.uint64(8)
-        # the depth in the top bits sorts the nodes by it
-        _, place, node = np.unique(prefix | (depth.astype(np.uint64) << np.uint64(56)), return_index=True, return_inverse=True)
+        prefix = tx.mix(tx.span_hashes(data, begin, begin + depth, codes) + depth.astype(np.uint64))
+        _, place, node = np.unique(prefix, return_index=True, return_inverse=True)
+        by_depth = np.argsort(depth[place], kind="stable")
+        number = np.empty(len(place), np.int64)
+        number[by_depth] = np.arange(len(place))
+        place, node = place[by_depth], number[node]
         self.last = node[np.cumsum(sizes) - 1]
         self.depth = depth[place]
-        reach = np.minimum(self.depth, vocabulary.longest)
-        of = np.repeat(np.arange(len(place)), reach)
-        size = reach[of] - tx.ranges(np.zeros(len(reach), np.int64), reach)  # the longest piece first
-        end = begin[place[of]] + self.depth[of]
-        keys = tx.span_hashes(data, end - size, end, codes)
-        at = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-        known = vocabulary.keys[at] == keys
+        reach, edges = np.minimum(self.depth, vocabulary.longest), []
+        step = max(LOOKED_UP, len(data) // 10)
+        for first in range(0, len(place), step):
+            some = reach[first:first + step]
+            of = first + np.repeat(np.arange(len(some)), some)
+            size = reach[of] - tx.ranges(np.zeros(len(some), np.int64), some)  # the longest piece first
+            end = begin[place[of]] + self.depth[of]
+            keys = tx.span_hashes(data, end - size, end, codes)
+            at = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
+            known = vocabulary.keys[at] == keys
+            edges.append((of[known], size[known], at[known]))
         #: For each edge: its node, the node before its piece (the root comes last), and the piece.
-        self.node, size, at = of[known], size[known], at[known]
+        self.node, size, at = (np.concatenate(part) for part in zip(*edges))
         self.before = np.where(self.depth[self.node] == size, len(place), node[place[self.node] - size])
         self.piece, self.score = vocabulary.ids[at], vocabulary.scores[at]
         self.first = np.searchsorted(self.node, np.arange(len(place) + 1))

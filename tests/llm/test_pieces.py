@@ -65,6 +65,29 @@ def test_counts_follow_the_best_path(spark, vocabulary):
         len((t or "").encode()) for _, t in odd_rows())
 
 
+def best_count(text, vocabulary, scores):
+    """The fewest and most pieces of the best paths through the whole text."""
+    best = [(0.0, {0})] + [(-math.inf, set())] * len(text)
+    for end in range(1, len(text) + 1):
+        for start in range(max(0, end - vocabulary.longest), end):
+            if text[start:end] in scores:
+                score, counts = best[start][0] + scores[text[start:end]], {n + 1 for n in best[start][1]}
+                if score > best[end][0] + 1e-9:
+                    best[end] = score, counts
+                elif score > best[end][0] - 1e-9:
+                    best[end] = best[end][0], best[end][1] | counts
+    return best[-1][1]
+
+
+def test_pieces_cross_long_words_and_runs_of_spaces(spark, vocabulary):
+    texts = ["東京都の天気は晴れです" * 12, "def f():\n        return 1\n                x  y", "https://example.org/" + "path/of/things-" * 30,
+             "   ", "été" * 100]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = score_table(vocabulary)
+    for r in pieces.token_counts(docs, vocabulary).collect():
+        assert r.n_tokens in best_count(texts[r.doc_id].encode(), vocabulary, scores)
+
+
 def test_samples_follow_the_probabilities(vocabulary):
     scores, word, n = score_table(vocabulary), b" then", 40_000
     ways = {w: math.exp(s) for w, s in segmentations(word, scores)}
