@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockpulse.llm import texts as tx
+from stockpulse.llm.spdx import IDENTIFIERS
 
 #: Phrases that are counted, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -45,15 +46,18 @@ def restriction(label: str) -> float:
 
 
 def _is_licence(token: str) -> bool:
-    return token.startswith("licenseref-") or any(token.startswith(name) for name in RESTRICTS)
+    return (token.removesuffix("+") in IDENTIFIERS or token.startswith("licenseref-")
+            or any(token.startswith(name) for name in RESTRICTS))
 
 
 def evaluate(expression: str) -> tuple[set[str], float]:
     """The identifiers and the restriction of the licence expression that ``expression`` starts with.
 
     ``and`` restricts as its stricter side, ``or`` as its freer one, and an exception
-    after ``with`` takes a quarter off.  Reading ends where the text no longer fits
-    the grammar; an operator without a right side is dropped, as is an open bracket.
+    after ``with`` takes a quarter off.  Identifiers outside the SPDX list are unknown
+    licences after an operator in upper case, and at the start unless they are a word
+    in lower case.  Reading ends where the text no longer fits the grammar; an operator
+    without a right side is dropped, as is an open bracket.
     """
     values: list[tuple[set[str], float]] = []
     operators: list[str] = []
@@ -66,9 +70,10 @@ def evaluate(expression: str) -> tuple[set[str], float]:
         value = {"and": max(left, right), "or": min(left, right), "with": left * 0.75}[operator]
         values.append((labels | more, value))
 
-    want_value, at = True, 0
+    want_value, at, before = True, 0, ""
     while found := _TOKEN.match(expression, at):
         token, at = found[1].lower(), found.end()
+        unlisted = before.isupper() or not before and not (found[1].isalpha() and found[1].islower())
         if token == "(" and want_value:
             operators.append(token)
         elif token == ")" and not want_value and "(" in operators:
@@ -79,8 +84,9 @@ def evaluate(expression: str) -> tuple[set[str], float]:
             while operators and operators[-1] != "(" and _BINDS[operators[-1]] >= _BINDS[token]:
                 apply()
             operators.append(token)
-            want_value = True
-        elif want_value and (_is_licence(token) or operators and operators[-1] == "with"):
+            want_value, before = True, found[1]
+        elif want_value and token not in ("(", ")") and (
+                unlisted or _is_licence(token) or operators and operators[-1] == "with"):
             values.append(({token}, restriction(token)))
             want_value = False
         else:

@@ -39,6 +39,9 @@ def test_equals_plain_search(spark):
     ("GPL-2.0-only WITH Classpath-exception-2.0 */", {"gpl-2.0-only", "classpath-exception-2.0"}, 0.8 * 0.75),
     ("MIT and the other files", {"mit"}, 0.2),
     ("((MIT", {"mit"}, 0.2), ("MIT OR (", {"mit"}, 0.2), (") MIT", set(), 0.0), ("", set(), 0.0), ("whatever", set(), 0.0),
+    ("BSL-1.0 OR MIT", {"bsl-1.0", "mit"}, 0.2), ("Artistic-2.0", {"artistic-2.0"}, licences.UNKNOWN),
+    ("MIT AND SSPL-1.0", {"mit", "sspl-1.0"}, licences.UNKNOWN), ("mit or ofl-1.1", {"mit", "ofl-1.1"}, 0.2),
+    ("(Own-2.0 AND MIT)", {"own-2.0", "mit"}, licences.UNKNOWN), ("MIT AND house", {"mit", "house"}, licences.UNKNOWN),
 ])
 def test_expressions(text, labels, value):
     found, restricts = licences.evaluate(text)
