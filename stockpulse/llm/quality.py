@@ -104,15 +104,21 @@ def _held_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _own_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's distinct lines, with the words of all places where they stand."""
     for part in tx.slices(batches):
         row, keys, words = _line_keys(tx.Texts(part["text"]))
         keys = tx.mix(keys ^ part["host"].to_numpy()[row].view(np.uint64))
-        yield pa.record_batch({"line": keys.view(np.int64), "doc_id": part["doc_id"].to_numpy()[row],
+        order = np.lexsort((keys, row))
+        keys, row, words = keys[order], row[order], words[order]
+        first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])][:len(keys)])
+        words = np.add.reduceat(words, first) if len(first) else words
+        row = row[first]
+        yield pa.record_batch({"line": keys[first].view(np.int64), "doc_id": part["doc_id"].to_numpy()[row],
                                "mark": part["mark"].to_numpy()[row], "words": words.astype(np.int32)})
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("doc_id"), F.xxhash64("text").alias("mark"),
+    return docs.select(F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("doc_id"), F.xxhash64("text", "source").alias("mark"),
                        F.xxhash64("source").alias("host"), "text")
 
 
@@ -125,8 +131,11 @@ def _boilerplate(marked: DataFrame) -> DataFrame:
     hosts = marked.groupBy("host").agg(F.count("*").alias("host_docs"))
     common = common.join(hosts, "host").where(F.col("docs") > SHARE * F.col("host_docs")).select("line", "first")
     own = marked.mapInArrow(_own_lines, "line long, doc_id long, mark long, words int")
-    return (own.join(common, "line").where("doc_id != first").groupBy("doc_id", "mark")
-            .agg(F.sum("words").alias("common_words"), F.collect_set("line").alias("lines")))
+    # a set, as a document that stands in the table twice loses each line once
+    held = (own.join(common, "line").where("doc_id != first").groupBy("doc_id", "mark")
+            .agg(F.collect_set(F.struct("line", "words")).alias("held")))
+    words = F.aggregate("held", F.lit(0).cast("long"), lambda total, line: total + line["words"])
+    return held.select("doc_id", "mark", words.alias("common_words"), F.col("held.line").alias("lines"))
 
 
 def _judged(marked: DataFrame) -> DataFrame:
@@ -184,7 +193,7 @@ def kept_documents(docs: DataFrame) -> DataFrame:
     rest = [f for f in docs.schema if f.name != "text"]
     whole = docs.select(F.struct(*[F.col(f"`{f.name}`") for f in rest]).alias("rest"), "text",
                         F.xxhash64("source").alias("host"), F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("of_doc"),
-                        F.xxhash64("text").alias("of_mark"))
+                        F.xxhash64("text", "source").alias("of_mark"))
     left = (whole.join(verdict.hint("shuffle_hash"), ["of_doc", "of_mark"]).select("rest", "text", "host", "lines")
             .mapInArrow(_strip, T.StructType().add("rest", T.StructType(rest)).add("text", "string")))
     out = left.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])

@@ -46,6 +46,15 @@ def test_boilerplate_goes_from_all_but_the_first(spark):
     assert left[7].n_chars == len(left[7].text) and left[7].source == "a"
 
 
+def test_repeated_rows_lose_boilerplate_once(spark):
+    menu = "Home about us and a few more menu words here"
+    rows = [(i, "\n".join([menu, " ".join(f"w{i}x{k}" for k in range(20))]), "en", "a", 0) for i in range(30)]
+    docs = spark.createDataFrame([*rows, rows[7], rows[7], (*rows[7][:3], "b", 0)], SCHEMA)
+    out = [r for r in quality.quality(docs).collect() if r.doc_id == 7]
+    assert sorted(r.n_common_words for r in out) == [0, 10, 10, 10] and all(r.kept for r in out)
+    assert sum(r.doc_id == 7 for r in quality.kept_documents(docs).collect()) == 4
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.quality(docs).collect() == [] and quality.kept_documents(docs).collect() == []
