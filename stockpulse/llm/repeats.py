@@ -1,15 +1,14 @@
 """Removal of long passages that an earlier document already holds.
 
-Each document is parsed against the text of all documents before it, in the
-manner of a relative Lempel-Ziv parse: it falls into factors that stand in the
-reference, and words between them that don't.  A factor of at least ``window``
-words is a repeated span.
+Every window of ``window`` words is looked up by its hash among those of all
+documents before it, and neighbouring hits join to a repeated span.  This stands in
+for a relative Lempel-Ziv parse, whose greedy longest match against one document can
+miss a window that another one holds.
 
-The reference is indexed in blocks.  A window's block is named by its minimizer,
+The windows are indexed in blocks.  A window's block is named by its minimizer,
 the smallest hash among its 16-word sequences, so that equal windows always
 meet, and a run of neighbouring windows travels together as one row.  Within a
-block every window is looked up, those across the ends of a factor included, so
-spans are exact.  A block that holds many of the corpus's runs, such as one of a
+block every window is looked up, so spans are exact.  A block that holds many of the corpus's runs, such as one of a
 notice on every page, is dealt out by single windows instead, of which each
 slice of the input passes on only its first.
 """
