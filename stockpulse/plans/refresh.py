@@ -5,7 +5,7 @@ or shipping an order changes a past day's backlog: results are recomputed
 and republished, never accumulated.  Its steps:
 
 1. classify every fetch attempt; fail before writing anything if a page's
-   last attempt failed, and log a warning for each empty last page;
+   last attempt failed, and log the number of empty last pages;
 2. publish the five flat tables;
 3. compute the metric points from the published tables and publish them;
 4. pack the records into bodies, validate them against the cap and publish
@@ -38,8 +38,11 @@ def check_all_pages(spark: SparkSession, root: str) -> None:
     checked = page_ops.check_pages(attempts).persist()
     try:
         page_ops.require_pages_ok(checked)
-        for row in page_ops.warnings(checked).collect():
-            log.warning("empty page: %s pass %s start %s", row.entity, row.pass_id, row.start)
+        empty = page_ops.warnings(checked)
+        number = empty.count()
+        if number:
+            some = ", ".join(f"{r.entity} pass {r.pass_id} start {r.start}" for r in empty.take(5))
+            log.warning("%d empty pages, such as %s", number, some)
     finally:
         checked.unpersist()
 

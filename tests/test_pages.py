@@ -30,6 +30,17 @@ def test_check_pages_levels_and_last_attempt(spark):
                    (401, 1): ("error", True)}
 
 
+def test_empty_pages_are_logged_as_a_number(spark, monkeypatch, caplog):
+    log = log_df(spark, [page_log_row("build", 1, "no", 1 + 200 * k, count=0) for k in range(7)])
+    attempts = page_src.all_attempts(log)
+    monkeypatch.setattr(refresh.landed, "page_log", lambda *_: None)
+    monkeypatch.setattr(refresh.landed, "workorder_pages", lambda *_: None)
+    monkeypatch.setattr(refresh.page_src, "all_attempts", lambda *_: attempts)
+    refresh.check_all_pages(spark, "unused")
+    found = [r.getMessage() for r in caplog.records if r.name == refresh.log.name]
+    assert len(found) == 1 and found[0].startswith("7 empty pages") and found[0].count("build") == 5
+
+
 def test_audit_flags_gaps_and_truncation(spark):
     rows = [
         page_log_row("item", 1, "no", 1, count=200), page_log_row("item", 1, "no", 201, count=50),
