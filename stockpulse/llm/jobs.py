@@ -6,11 +6,13 @@ Each function takes ``(spark, folder)`` and reads whole tables, stored as
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
-    jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
+    codes, jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
 )
 
 
@@ -77,3 +79,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, with a checksum of each piece."""
     rows = packing.packed(_table(spark, folder, "documents"), packing.default_tokenizer(), window=1024)
     return rows.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as four-byte codes, with their errors and a digest of the codebooks."""
+    found, books = codes.compressed(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.with_label_error(found).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -28,7 +28,7 @@ BLOCK = 4096
 LEAF = 256
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def matrix(column: pa.Array, width: int) -> np.ndarray:
     """The lists as rows, in double precision; short ones end in zeros."""
     counts = column.value_lengths().to_numpy()
     flat = column.flatten().to_numpy().astype(np.float64)
@@ -46,7 +46,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _axes(good: DataFrame, width: int) -> np.ndarray:
     sample = good.orderBy(F.xxhash64("vec_id")).limit(FITTED).select("embedding").toArrow()
-    unit = _unit(_matrix(sample["embedding"].combine_chunks(), width))
+    unit = _unit(matrix(sample["embedding"].combine_chunks(), width))
     return np.linalg.eigh(unit.T @ unit)[1][:, ::-1][:, :BOX_AXES].copy()
 
 
@@ -54,7 +54,7 @@ def _cells(width: int, axes: np.ndarray, epsilon: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                unit = _unit(_matrix(batch["embedding"], width))
+                unit = _unit(matrix(batch["embedding"], width))
                 cell = np.floor(unit @ axes[:, :GRID_AXES] / epsilon).astype(np.int32)
                 cells = {f"c{k}": cell[:, k] if k < cell.shape[1] else np.zeros(len(cell), np.int32)
                          for k in range(GRID_AXES)}
