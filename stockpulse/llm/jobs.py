@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
-    codes, jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
+    alignment, codes, jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
 )
 
 
@@ -87,3 +87,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return codes.with_label_error(found).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model lie over every document."""
+    found = alignment.aligned_tokens(_table(spark, folder, "documents"), *alignment.default_tokenizers())
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -42,11 +42,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def chunks(texts: tx.Texts) -> tx.Words:
+def chunks(texts: tx.Texts, breaks: bytes = b" \n") -> tx.Words:
     """Spans that cover each text and that byte-level BPE encodes independently.
 
     The pre-tokenizer always starts a token at a single space or line break between
-    two other characters.  White space outside ASCII is left within a chunk.
+    two other characters; ``breaks`` says which of them to cut at.  White space outside
+    ASCII is left within a chunk.
     """
     data = np.r_[np.zeros(3, np.uint8), texts.bytes, np.zeros(1, np.uint8)]
     blank = (data == 32) | ((data >= 9) & (data <= 13)) | ((data >= 28) & (data <= 31))
@@ -54,7 +55,7 @@ def chunks(texts: tx.Texts) -> tx.Words:
     # a character that may be white space ends before, or starts after
     odd = blank | lead
     before = blank[2:-2] | lead[1:-3] | lead[:-4]
-    here = (texts.bytes == 32) | (texts.bytes == 10)
+    here = ~tx.lookup(breaks)[texts.bytes]
     cut = np.zeros(len(texts.bytes) + 1, bool)
     cut[:-1] = here & ~before & ~odd[4:]
     cut[texts.bounds] = True
@@ -76,9 +77,21 @@ class Encoder:
         self.ids = [np.zeros(0, np.uint32)]
         self.held = 0
 
+    def chunks(self, texts: tx.Texts) -> tx.Words:
+        return chunks(texts)
+
+    def fresh(self, some: list[str]) -> list[list[int]]:
+        """The token ids of chunks that weren't seen before."""
+        return [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+
     def encode(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, each text's with ``END`` after them, and the texts' bounds."""
-        words = chunks(texts)
+        tokens, bounds = self.tokens(texts)
+        return np.insert(tokens, bounds[1:], END), bounds + np.arange(len(bounds))
+
+    def tokens(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids, and the texts' bounds."""
+        words = self.chunks(texts)
         keys, first, which = np.unique(words.hashes(tx.byte_codes()), return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
             self.forget()
@@ -89,7 +102,7 @@ class Encoder:
         if new.any():
             raw = texts.bytes.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            found = [e.ids for e in self.tokenizer.encode_batch([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
+            found = self.fresh([raw[a:b].decode() for a, b in spans])
             sizes = np.array([len(ids) for ids in found])
             self.ids = [np.concatenate([*self.ids, np.array([i for ids in found for i in ids], np.uint32)])]
             self.keys = np.insert(self.keys, at[new], keys[new])
@@ -99,9 +112,7 @@ class Encoder:
             at = np.searchsorted(self.keys, keys)
         at = at[which]
         sizes = self.sizes[at]
-        tokens = self.ids[0][tx.ranges(self.starts[at], sizes)]
-        ends = np.r_[0, np.cumsum(sizes)][words.bounds]
-        return np.insert(tokens, ends[1:], END), ends + np.arange(len(ends))
+        return self.ids[0][tx.ranges(self.starts[at], sizes)], np.r_[0, np.cumsum(sizes)][words.bounds]
 
 
 @lru_cache(1)
