@@ -56,7 +56,9 @@ class PieceEncoder(Encoder):
         return chunks(texts, b" ")
 
     def fresh(self, some: list[str]) -> list[list[int]]:
-        return self.model.encode([text[1:] for text in some], num_threads=1)
+        found = self.model.encode([text[1:] for text in some], num_threads=1)
+        # a space at a text's end stands alone, and the model adds none to nothing
+        return [ids or [self.model.piece_to_id("▁")] for ids in found]
 
 
 class TokenBytes:
@@ -135,9 +137,11 @@ class Aligned:
         a = (ids[0].astype(np.uint64) * _SPREAD & _IDS) << np.uint64(64 - _ID)
         b = ids[1].astype(np.uint64) << np.uint64(_TEXT)
         short = links <= SHORT
-        codes, times = [], []
+        codes, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for some in (short, ~short):
             groups = np.flatnonzero(some)
+            if not len(groups):
+                continue
             first, second = ((e[groups] + 1 - h[groups], h[groups]) for e, h in zip(ends, self.held))
             own = tx.ranges(*first)
             own_a, own_b, n_a, n_b = a[own], b, 1, np.ones(1, np.int64)

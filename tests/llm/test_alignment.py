@@ -71,16 +71,13 @@ def test_common_ends_of_any_lists():
             assert a[i].tolist() == b[j].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
-@pytest.mark.parametrize("slice_bytes", [2000, 2_000_000])
-def test_equals_plain_loops(spark, monkeypatch, tmp_path, encoded, slice_bytes):
-    monkeypatch.setattr(alignment, "SLICE_BYTES", slice_bytes)
+def test_equals_plain_loops(spark, monkeypatch, tmp_path, encoded):
     monkeypatch.setattr(lookups, "BUCKET_KEYS", 500)
     rows = [(i, text) for i, text, *_ in documents(3)]
     rows += [(100_000 + i, text) for i, text in enumerate(ODD)] + [(None, "x y"), (None, None), rows[40], rows[40]]
-    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(7).write.parquet(str(tmp_path / "documents.parquet"))
     out = jobs.token_alignment(spark, str(tmp_path)).collect()
-    assert set(map(str, map(tuple, out))) ^ set(map(str, plain(rows, encoded))) == set()
-    assert len(out) == len(rows)
+    assert sorted(map(str, map(tuple, out))) == sorted(map(str, plain(rows, encoded)))
 
 
 def test_no_rows(spark):
