@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
-    alignment, codes, jaccard, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
+    alignment, codes, jaccard, language, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
 )
 
 
@@ -93,3 +93,10 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a piece model lie over every document."""
     found = alignment.aligned_tokens(_table(spark, folder, "documents"), *alignment.default_tokenizers())
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document; a tenth of them, by a checksum of their ids, is not learned from."""
+    docs = _table(spark, folder, "documents")
+    found = language.scored(docs, F.crc32(docs["doc_id"].cast("string").cast("binary")) % 10 == 0)
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
