@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm import texts as tx
 from stockpulse.llm.components import components
-from stockpulse.llm.shared import write_once
+from stockpulse.llm.shared import Stage, write_once
 
 _ROW = np.uint64(48)
 _LOW = np.uint64(2**48 - 1)
@@ -223,14 +223,17 @@ def spanning(pairs: np.ndarray, n: int) -> list[int]:
 
 def _compare(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        values, bounds = shingle_sets(tx.Texts(table["text"].combine_chunks()), size)
-        keys = set_keys(values, bounds).view(np.int64)
-        # another text under the same doc_id isn't the set's own
-        own = np.flatnonzero(keys == table["key"].to_numpy())
-        keys, first = np.unique(keys[own], return_index=True)
+        sets: dict[int, np.ndarray] = {}
+        for part in tx.slices(table.to_batches()):
+            values, bounds = shingle_sets(tx.Texts(part["text"]), size)
+            found = set_keys(values, bounds).view(np.int64)
+            # another text under the same doc_id isn't the set's own
+            for i in np.flatnonzero(found == part["key"].to_numpy()).tolist():
+                sets.setdefault(int(found[i]), values[bounds[i]:bounds[i + 1]].copy())
+        keys = np.array(sorted(sets), np.int64)
         if len(keys) < 2:
             return pa.table({"a": keys[:0], "b": keys[:0]})
-        pairs = similar_pairs([values[bounds[i]:bounds[i + 1]] for i in own[first]], percent)
+        pairs = similar_pairs([sets[key] for key in keys.tolist()], percent)
         root = np.array(spanning(pairs, len(keys)))
         linked = root != np.arange(len(keys))
         return pa.table({"a": keys[linked], "b": keys[root[linked]]})
@@ -241,10 +244,14 @@ def _every(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
+def _needed() -> Column:
+    """How many blocks the sets of a group need."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+
+
 def _sized(members: DataFrame) -> DataFrame:
     """Each family's number of blocks, where there are more than one."""
-    return members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).where("blocks > 1")
+    return members.groupBy("family").agg(_needed().alias("blocks")).where("blocks > 1")
 
 
 def _in_blocks(keys: DataFrame, families: DataFrame, percent: int) -> DataFrame:
@@ -265,12 +272,11 @@ def _in_blocks(keys: DataFrame, families: DataFrame, percent: int) -> DataFrame:
         .withColumn("family", F.when(F.col("band").isNull(), F.col("family")).otherwise(F.xxhash64("family", "band")))
         .select("key", "doc_id", "n", "family"), "members")
     return (members.join(_sized(members), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-            .select("key", "doc_id", "family", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")))
+            .select("key", "doc_id", "n", "family", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")))
 
 
-def _family_links(docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
+def _family_links(texts: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
     """Exact links within families, enough of them to connect every class."""
-    texts = write_once(docs.join(sets.hint("shuffle_hash"), "doc_id").drop("doc_id"), "family-texts")
     compare, links = _compare(shingle, percent), "a long, b long"
     # about HUBS sets of a large family, chosen by their keys, stand in each of its blocks
     hubs = (texts.where("blocks > 1").where(F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks") * BLOCK_SETS) < HUBS)
@@ -285,7 +291,7 @@ def _family_links(docs: DataFrame, sets: DataFrame, percent: int, shingle: int)
     main = (labelled.groupBy("family", "root").count().groupBy("family")
             .agg(F.max(F.struct("count", "root")).alias("most")).select("family", F.col("most.root").alias("main")))
     rest = labelled.join(main, "family").where("root != main").drop("root", "main")
-    parts = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    parts = rest.groupBy("family").agg(_needed().alias("parts"))
     asked = (rest.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")))
              .withColumn("block", _every("blocks")))
     against = large.join(parts, "family").withColumn("part", _every("parts"))
@@ -312,7 +318,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
               .mapInArrow(_links_to_first, "a long, b long"))
     families = components(shared)
     sets = write_once(_in_blocks(keys, families, percent), "families")
-    roots = components(_family_links(docs, sets, percent, shingle))
+    texts = Stage(docs.join(sets.hint("shuffle_hash"), "doc_id").drop("doc_id", "n"), "family-texts")
+    roots = components(_family_links(texts.df, sets, percent, shingle))
+    texts.drop()
     named = (keys.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
