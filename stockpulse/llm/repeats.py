@@ -10,7 +10,8 @@ the smallest hash among its 16-word sequences, so that equal windows always
 meet, and a run of neighbouring windows travels together as one row.  Within a
 block every window is looked up, so spans are exact.  A block that holds many of the corpus's runs, such as one of a
 notice on every page, is dealt out by single windows instead, of which each
-slice of the input passes on only its first.
+slice of the input passes on only its first; what the slice itself shows to be
+repeated travels as whole spans.
 """
 
 from __future__ import annotations
@@ -68,6 +69,12 @@ def _blocks(window: int):
     return run
 
 
+def _stretches(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of neighbouring windows, which come by row and place."""
+    first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] - start[:-1] > 1)][:len(row)])
+    return first, np.r_[first[1:], len(row)][:len(first)] - 1
+
+
 def _runs(window: int, large: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
@@ -79,7 +86,7 @@ def _runs(window: int, large: np.ndarray):
             row = runs.row[~hot]
             yield pa.record_batch({
                 "block": runs.blocks[~hot].view(np.int64), "doc_id": doc[row], "mark": mark[row],
-                "start": runs.start[~hot].astype(np.int32),
+                "start": runs.start[~hot].astype(np.int32), "end": pa.nulls(len(row), pa.int32()),
                 "windows": tx.pack(runs.windows[tx.ranges(runs.first[~hot], counts)], np.r_[0, np.cumsum(counts)])})
             if not hot.any():
                 continue
@@ -94,12 +101,17 @@ def _runs(window: int, large: np.ndarray):
             known = doc[row] != doc[row[first]]
             # a window of the slice's first document goes on; later ones are repeats already
             once = ~known & (new | (row != np.r_[-1, row[:-1]]) | (start != np.r_[-1, start[:-1]]))
-            for which, block, held in (
-                    (once, found[once], tx.pack(found[once], np.arange(once.sum() + 1))),
-                    (known, tx.mix(found[known] + row[known].astype(np.uint64)), pa.nulls(int(known.sum()), pa.binary()))):
-                yield pa.record_batch({
-                    "block": block.view(np.int64), "doc_id": doc[row[which]], "mark": mark[row[which]],
-                    "start": start[which], "windows": held})
+            yield pa.record_batch({
+                "block": found[once].view(np.int64), "doc_id": doc[row[once]], "mark": mark[row[once]], "start": start[once],
+                "end": pa.nulls(int(once.sum()), pa.int32()), "windows": tx.pack(found[once], np.arange(once.sum() + 1))})
+            row, start = row[known], start[known]
+            order = np.lexsort((start, row))
+            row, start = row[order], start[order]
+            first, last = _stretches(row, start)
+            yield pa.record_batch({
+                "block": tx.mix(row[first].astype(np.uint64) + found[:1]).view(np.int64), "doc_id": doc[row[first]],
+                "mark": mark[row[first]], "start": start[first], "end": start[last] + np.int32(window),
+                "windows": pa.nulls(len(first), pa.binary())})
     return run
 
 
@@ -122,14 +134,13 @@ def _repeats(window: int):
             repeated[order] = sorted_doc != sorted_doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
         place = tx.ranges(start.astype(np.int64), counts)
         hit = np.flatnonzero(repeated)
-        edge = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)]) if len(hit) else hit
-        last = np.r_[edge[1:], len(hit)] - 1 if len(hit) else hit
+        first, last = (hit[at] for at in _stretches(row[hit], place[hit]))
         known = np.flatnonzero(held.is_null().to_numpy(zero_copy_only=False))
-        rows = np.r_[row[hit[edge]], known]
+        rows, ends = np.r_[row[first], known], table["end"].combine_chunks().take(pa.array(known)).to_numpy(zero_copy_only=False)
         return pa.record_batch({
             "doc_id": doc[rows], "mark": table["mark"].to_numpy()[rows],
-            "start": np.r_[place[hit[edge]], start[known]].astype(np.int32),
-            "end": (np.r_[place[hit[last]], start[known]] + window).astype(np.int32)})
+            "start": np.r_[place[first], start[known]].astype(np.int32),
+            "end": np.r_[place[last] + window, ends].astype(np.int32)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -196,7 +207,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     doc_id = F.coalesce("doc_id", F.lit(tx.LAST_ID))
     marked = docs.select(doc_id.alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
     large = _large_blocks(marked, window)
-    runs = (marked.mapInArrow(_runs(window, large), "block long, doc_id long, mark long, start int, windows binary")
+    runs = (marked.mapInArrow(_runs(window, large), "block long, doc_id long, mark long, start int, end int, windows binary")
             .repartition("block").sortWithinPartitions("block"))
     spans = (runs.mapInArrow(_repeats(window), "doc_id long, mark long, start int, end int")
              .groupBy(F.col("doc_id").alias("of_doc"), F.col("mark").alias("of_mark"))
