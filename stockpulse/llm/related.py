@@ -1,14 +1,11 @@
 """An order of documents in which related ones follow each other, over the whole corpus.
 
-The documents that hold each term are counted over the corpus, and each document is
-looked up by the terms that tell most about it, by BM25 weight.  Documents that share
-such a term are linked, with the sum of the weights that they share.  Each document
-joins the one that it has most in common with, then each group of these joins its
-nearest group, so that the nearest documents stand together, and near groups beside
-them.
-
-A term that tells about many documents is split: they meet in small blocks, and in
-further ones for each pair of telling terms that they share.
+Each text is known by its words with the smallest hashes, so that texts with many words
+in common are known by the same ones.  The texts known by each word are counted over the
+corpus.  A text's home is one of its words that few others are known by, as such a word
+tells most about it; of these, the one with most texts, on which related texts agree.
+Texts with the same home stand together, by their next such words.  A home of many texts
+is dealt out in groups.
 """
 
 from __future__ import annotations
@@ -17,29 +14,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm import texts as tx
-from stockpulse.llm.components import components
 from stockpulse.llm.shared import Stage
 
-#: Terms by which a document is looked up.
-TELLING = 12
-#: Terms in a larger share of all documents are weighed where the text is read; the share bounds their number.
-FREQUENT = 1 / 10_000
-#: Documents that are compared with each other for one term.
-BLOCK = 16
-#: Distinct terms of slices that are counted together.
-HELD = 1_000_000
-LEVELS = 2
-K1 = 1.2
+#: Words by which a text is known.
+KNOWN_BY = 24
+#: A word by which a larger share of all texts is known is frequent; there are fewer than ``KNOWN_BY / FREQUENT``.
+FREQUENT = 1 / 1000
+#: A word by which up to so many texts are known tells about them.
+TELLING = 16
+#: Texts of one home that stand together.
+GROUP = 1000
+#: Words that make up a text's place.
+PLACES = 3
 
 _SEPARATORS = tx.lookup(bytes(c for c in range(128) if not chr(c).isalnum()))
+_ROW = np.uint64(48)
 
 
-def terms(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, hash and number of uses of each text's distinct terms, by row.
+def known_by(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and hashes of the terms by which each text is known.
 
     Terms are words, whatever the case of A-Z, and pairs of neighbouring characters
     in scripts that are written without spaces.
@@ -51,129 +48,43 @@ def terms(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = pairs + 6 <= texts.bounds[row + 1]
     pairs, row = pairs[inside], row[inside]
     hashes = np.r_[words.hashes(codes), tx.mix(tx.span_hashes(texts.bytes, pairs, pairs + 6, codes))]
-    rows = np.r_[words.rows(), row]
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])][:len(rows)])
-    return rows[first], hashes[first].view(np.int64), np.diff(np.r_[first, len(rows)])
+    found = (np.r_[words.rows(), row].astype(np.uint64) << _ROW) | (hashes >> np.uint64(16))
+    found.sort()
+    found = found[np.r_[True, found[1:] != found[:-1]][:len(found)]]
+    row = (found >> _ROW).astype(np.int64)
+    kept = np.arange(len(row)) - np.searchsorted(row, np.arange(len(texts)))[row] < KNOWN_BY
+    return row[kept], (found[kept] & np.uint64(2**48 - 1)).astype(np.int64)
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents hold each term, summed over many slices."""
-    def summed() -> pa.RecordBatch:
-        term, docs = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"term": term, "docs": docs})
-
-    held, size = [], 0
+def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.slices(batches):
-        held.append(terms(tx.Texts(part["text"]))[1])
-        size += len(held[-1])
-        if size > HELD:
-            yield summed()
-            held, size = [], 0
-    if held:
-        yield summed()
-
-
-def _postings(frequent: np.ndarray, idf: np.ndarray):
-    """Each document's terms with the weight of their uses: all rare ones, and the most telling frequent ones."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tx.slices(batches):
-            row, term, uses = terms(tx.Texts(part["text"]))
-            weight = uses * (K1 + 1) / (uses + K1)
-            at = np.minimum(np.searchsorted(frequent, term), max(len(frequent) - 1, 0))
-            known = frequent[at] == term if len(frequent) else np.zeros(len(term), bool)
-            weight[known] *= idf[at[known]]
-            order = np.lexsort((term, -weight, ~known, row))
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            kept = order[~known[order] | (place < TELLING)]
-            yield pa.record_batch({"node": part["node"].to_numpy()[row[kept]], "term": term[kept],
-                                   "weight": weight[kept].astype(np.float32), "known": known[kept]})
-    return run
-
-
-def telling_terms(docs: DataFrame) -> DataFrame:
-    """The ``TELLING`` terms with the highest weights of each ``node``, among those that other documents hold too."""
-    total = docs.count()
-    counted = Stage(docs.select("text").mapInArrow(_holders, "term long, docs long").groupBy("term")
-                    .agg(F.sum("docs").alias("docs")).where("docs > 1"), "terms")
-    most = max(BLOCK, FREQUENT * total)
-    frequent = counted.df.where(F.col("docs") > most).orderBy("term").toArrow()
-    docs_of = frequent["docs"].to_numpy()
-    idf = np.log(1 + (total - docs_of + 0.5) / (docs_of + 0.5))
-    found = docs.select("node", "text").mapInArrow(
-        _postings(frequent["term"].to_numpy(), idf), "node long, term long, weight float, known boolean")
-    rare = found.where("not known").join(counted.df.where(F.col("docs") <= most), "term").select(
-        "node", "term", (F.col("weight") * F.log(1 + (total - F.col("docs") + 0.5) / (F.col("docs") + 0.5)))
-        .cast("float").alias("weight"))
-    by_weight = Window.partitionBy("node").orderBy(F.desc("weight"), "term")
-    return (rare.unionByName(found.where("known").select("node", "term", "weight")).dropDuplicates(["node", "term"])
-            .withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= TELLING).drop("place"))
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Rows of ``key, node, weight`` with the block of each, and whether its key has several."""
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-    number = F.ceil(F.col("n") / BLOCK)
-    return rows.join(sizes, "key", "left").select(
-        "key", "node", "weight", F.col("n").isNotNull().alias("split"),
-        F.coalesce(F.pmod(F.xxhash64("node", "key"), number), F.lit(0)).alias("block"))
-
-
-def links(telling: DataFrame) -> DataFrame:
-    """Pairs of nodes ``a < b`` that share telling terms, with the sum of their weights."""
-    single = Stage(_blocks(telling.withColumnRenamed("term", "key")), "single-terms")
-    several = single.df.where("split").select("node", F.col("key").alias("one"), "weight")
-    other = several.select("node", F.col("one").alias("two"), F.col("weight").alias("more"))
-    double = _blocks(several.join(other, "node").where("one < two").select(
-        F.xxhash64("one", "two").alias("key"), "node", ((F.col("weight") + F.col("more")) / TELLING).alias("weight")))
-    rows = Stage(single.df.unionByName(double).select(F.xxhash64("key", "block").alias("key"), "node", "weight"), "blocks")
-    a = rows.df.select("key", F.col("node").alias("a"), F.col("weight").alias("of_a"))
-    b = rows.df.select("key", F.col("node").alias("b"), F.col("weight").alias("of_b"))
-    return a.join(b, "key").where("a < b").groupBy("a", "b").agg(F.sum(F.least("of_a", "of_b")).alias("score"))
-
-
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """Each node's link with the highest score."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
-    rank = F.struct("score", F.least("a", "b"), F.greatest("a", "b"))
-    return both.groupBy("a").agg(F.max_by("b", rank).alias("b"))
-
-
-def _grouped(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The links between groups, with the highest score of each."""
-    for side in "a", "b":
-        pairs = (pairs.join(roots.withColumnRenamed("node", side), side, "left")
-                 .withColumn(side, F.coalesce("root", side)).drop("root"))
-    return (pairs.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.max("score").alias("score")))
-
-
-def places(docs: DataFrame) -> DataFrame:
-    """For each ``node`` of ``docs`` with a related one: ``place``, its groups from the widest to the nearest."""
-    pairs = Stage(links(telling_terms(docs)), "related").df
-    found = None
-    for level in range(LEVELS):
-        roots = components(_nearest(pairs))
-        nodes = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-        if found is None:
-            found = nodes.select("node", F.col("root").alias("top"), F.array("root").alias("place"))
-        else:
-            found = (found.join(nodes.withColumnRenamed("node", "top"), "top", "left")
-                     .select("node", F.coalesce("root", "top").alias("top"), "place")
-                     .select("node", "top", F.concat(F.array("top"), "place").alias("place")))
-        if level + 1 < LEVELS:
-            pairs = Stage(_grouped(pairs, roots), "groups").df
-    return found.select("node", "place")
+        row, term = known_by(tx.Texts(part["text"]))
+        yield pa.record_batch({"node": part["node"].to_numpy()[row], "term": term})
+
+
+def homes(docs: DataFrame) -> DataFrame:
+    """For each ``node`` of ``docs`` that shares a term with others: ``home``, its group there and its ``place``."""
+    known = Stage(docs.select("node", "text").mapInArrow(_known, "node long, term long"), "known-by").df
+    counts = Stage(known.groupBy("term").agg(F.count("*").alias("n")).where("n > 1"), "terms").df
+    most = FREQUENT * docs.count()
+    # few enough for every task; the rest has no term with many rows
+    frequent = F.broadcast(counts.where(F.col("n") > most).withColumnRenamed("n", "many"))
+    split = known.join(frequent, "term", "left")
+    rare = split.where("many is null").join(counts.where(F.col("n") <= most), "term").select("node", "term", "n")
+    each = rare.unionByName(split.where("many is not null").select("node", "term", F.col("many").alias("n")))
+    order = F.when(F.col("n") <= TELLING, -F.col("n")).otherwise(F.col("n")).alias("n")
+    terms = F.slice(F.array_sort(F.collect_set(F.struct(order, "term"))), 1, PLACES)
+    groups = F.greatest(F.ceil(F.col("terms")[0]["n"] / GROUP), F.lit(1))
+    return each.groupBy("node").agg(terms.alias("terms")).select(
+        "node", F.col("terms")[0]["term"].alias("home"), F.pmod(F.xxhash64("node"), groups).alias("group"),
+        F.transform("terms", lambda t: t["term"]).alias("place"))
 
 
 def together(docs: DataFrame) -> DataFrame:
     """The rows of ``doc_id, text``, with related documents beside each other in the same partition.
 
-    Repeated rows stay.  A group that is larger than a partition goes on in the next one.
+    Repeated rows stay, and texts that share no term with others stand anywhere.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
-    found = places(keyed)
-    alone = F.array(*[F.col("node")] * LEVELS)
-    return (keyed.join(found.hint("shuffle_hash"), "node", "left").withColumn("place", F.coalesce("place", alone))
-            .repartitionByRange("place", "node").sortWithinPartitions("place", "node").select("doc_id", "text"))
+    found = keyed.join(homes(keyed).hint("shuffle_hash"), "node", "left").withColumn("home", F.coalesce("home", "node"))
+    return found.repartition("home", "group").sortWithinPartitions("home", "group", "place", "node").select("doc_id", "text")
