@@ -16,7 +16,9 @@ Sets that share a probed signature form families.  Within a family all sets are
 compared exactly, in blocks of bounded size.  A family of many blocks is first
 split by size bands.  If that leaves it with many blocks, each block also holds
 a few sets of the others; what these don't already link to the family's largest
-class is then compared with every block.
+class is then compared with the other blocks.  Most sets of such a family only share a
+passage, so their element counts by hash are compared first: no two sets have more in
+common than these counts have.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _MOST_WORDS = 2**40
 BLOCK_SETS = 400
 BLOCK_SHINGLES = 500_000
 HUBS = 40
+#: Element counts by which sets of large families are compared first.
+COUNTS = 1024
 
 
 def shingle_sets(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,6 +244,41 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _element_counts(size: int):
+    """How many elements of each set fall to each of ``COUNTS`` hashes, up to 255."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tx.slices(batches):
+            values, bounds = shingle_sets(tx.Texts(part["text"]), size)
+            own = np.flatnonzero(set_keys(values, bounds).view(np.int64) == part["key"].to_numpy())
+            counts = [np.bincount((values[bounds[i]:bounds[i + 1]] % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS)
+                      for i in own]
+            yield pa.record_batch({"key": part["key"].take(pa.array(own)), "family": part["family"].take(pa.array(own)),
+                                   "counts": pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary())})
+    return run
+
+
+def _possible(percent: int):
+    """The sets that may be similar to an ``asked`` one of the same group, and these."""
+    def run(table: pa.Table) -> pa.Table:
+        asked, n = table["asked"].to_numpy(), table["n"].to_numpy()
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, COUNTS)
+        own, found = np.flatnonzero(asked), np.zeros(len(n), bool)
+        columns = np.ascontiguousarray(counts.T)
+        for start in range(0, len(own), BLOCK_SETS):
+            some = own[start:start + BLOCK_SETS]
+            common = np.zeros((len(some), len(n)), np.uint32)
+            for column in columns:
+                common += np.minimum(column[some, None], column)
+            near = (100 + percent) * common.astype(np.int64) >= percent * (n[some, None] + n)
+            full = counts.max(1) == 255
+            near |= full[some, None] & full
+            near &= table["key"].to_numpy()[some, None] != table["key"].to_numpy()
+            found |= near.any(0)
+            found[some] |= near.any(1)
+        return table.select(["key", "family", "block", "part"]).filter(pa.array(found))
+    return run
+
+
 def _every(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
@@ -295,8 +334,14 @@ def _family_links(texts: DataFrame, sets: DataFrame, percent: int, shingle: int)
     asked = (rest.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")))
              .withColumn("block", _every("blocks")))
     against = large.join(parts, "family").withColumn("part", _every("parts"))
-    places = asked.unionByName(against).select("key", "family", "block", "part")
-    far = (places.join(texts.select("key", "family", "text"), ["key", "family"]).repartition("family", "block", "part")
+    counts = write_once(texts.where("blocks > 1").mapInArrow(
+        _element_counts(shingle), "key long, family long, counts binary").dropDuplicates(["key", "family"]), "element-counts")
+    columns = ["key", "family", "n", "block", "part"]
+    places = asked.select(*columns, F.lit(True).alias("asked")).unionByName(against.select(*columns, F.lit(False).alias("asked")))
+    possible = write_once(
+        places.join(counts, ["key", "family"]).groupBy("family", "block", "part")
+        .applyInArrow(_possible(percent), "key long, family long, block long, part long").distinct(), "possible")
+    far = (possible.join(texts.select("key", "family", "text"), ["key", "family"]).repartition("family", "block", "part")
            .groupBy("family", "block", "part").applyInArrow(compare, links))
     return near.unionByName(far)
 
