@@ -256,3 +256,19 @@ def forecast_units_sold(history: DataFrame, last_day: dt.date, horizon_days: int
     return out.select("category", "date",
                       F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast"),
                       F.coalesce("history_days", F.lit(0)).cast("bigint").alias("history_days"))
+
+
+def open_order_amounts(sales_orders: DataFrame) -> DataFrame:
+    """The unshipped value of every order that is open in its latest landed version, if above 0.
+
+    Lines without a quantity, a shipped quantity or a price don't count.  The lines are
+    summed up where they are read, so only one number of each document is shuffled.
+    """
+    kind = "decimal(38,12)"
+    values = F.filter(F.transform("lines", lambda x: ((x["quantity"] - x["shipped"]) * x["unitprice"]).cast(kind)),
+                      lambda value: value.isNotNull())
+    amount = F.aggregate(values, F.lit(0).cast(kind), lambda total, value: (total + value).cast(kind))
+    version = F.struct("fetched_at", F.col("archived") == "yes", "pass_id", "start", "pos")
+    latest = sales_orders.groupBy(F.col("id").alias("order_id")).agg(F.max_by(
+        F.struct(F.col("customer.id").alias("customer_id"), "closed", amount.alias("open_amount")), version).alias("v"))
+    return latest.select("order_id", "v.*").where("closed is not true and open_amount > 0").drop("closed")

@@ -22,6 +22,8 @@ from stockpulse.operators import metrics, outbox
 from stockpulse.plans import storage
 from stockpulse.plans.inputs import Landed
 
+#: Below the outbox folder: the runs' bodies, which a plain read of the folder passes over, and the files that name the current ones.
+RUNS, CURRENT = "_runs", "_current"
 OUTBOX_DIR_KEY = "spark.stockpulse.outbox.dir"
 
 
@@ -115,14 +117,19 @@ def write_outbox(spark: SparkSession, batches: DataFrame, folder: str | None = N
 
     Nothing is written when a body breaks the cap.  No records means no
     bodies: the version folder then holds only its completion marker.
+
+    Every run's bodies are a folder of their own, and a small file names it once it is
+    complete.  The folder that was named last is the outbox: ``current_outbox``.
     """
     ready = storage.materialize(batches, "bodies")
     bad = outbox.oversized_batches(ready, max_bytes).take(1)
     if bad:
         raise outbox.RecordTooLarge(
             f"body {bad[0].series_id}/{bad[0].year}/{bad[0].batch_no} has {bad[0].n_bytes} bytes")
-    path = storage.write_version(ready, folder or outbox_dir(spark),
+    folder = folder or outbox_dir(spark)
+    path = storage.write_version(ready, storage._join(folder, RUNS),
                                  fmt="json", partition_by=["series_id"])
+    storage.write_text(spark, storage._join(folder, CURRENT, path.rsplit("/", 1)[-1]), path)
     written = storage.read_version(spark, path, _outbox_file_schema(), fmt="json")
     return written.select(*[f.name for f in outbox.BATCHES_SCHEMA.fields])
 
@@ -140,9 +147,17 @@ def publish_outbox(spark: SparkSession, root: str, folder: str | None = None,
     return write_outbox(spark, batches, folder or outbox_dir(spark, root), max_bytes)
 
 
+def current_outbox(spark: SparkSession, folder: str) -> str | None:
+    """The folder with the bodies to deliver, and no others; None before the first run.
+
+    A delivery job without Spark finds it in the last file of ``<folder>/_current``, by name.
+    """
+    return storage.last_text(spark, storage._join(folder, CURRENT))
+
+
 def latest_outbox(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The bodies of the newest complete outbox version in ``folder``, or None."""
-    path = storage.latest_version(spark, folder)
+    """The bodies of the current outbox in ``folder``, or None."""
+    path = current_outbox(spark, folder)
     if path is None:
         return None
     return storage.read_version(spark, path, _outbox_file_schema(), fmt="json").select(

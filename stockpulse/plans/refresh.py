@@ -87,20 +87,28 @@ GROUP BY s.date, s.department
 """
 
 
-def register_tables(src: Landed) -> list[str]:
-    """Make the five flat tables queryable by name in the session."""
-    frames = {
-        "build_lines": src.build_lines, "items": src.items, "sales_lines": src.sales_lines,
-        "shipment_lines": src.shipment_lines, "work_orders": src.work_orders,
-    }
-    for name, df in frames.items():
+def register_tables(spark: SparkSession, root: str, out: str | None = None) -> list[str]:
+    """Make the published flat tables queryable by name in the session.
+
+    If one was never published, all five are first.
+    """
+    folder = out or storage.tables_dir(spark, root)
+    paths = {name: storage.latest_version(spark, f"{folder}/{name}") for name in flat_table_columns()}
+    if None in paths.values():
+        tables = publish_flat_tables(spark, root, out)
+    else:
+        tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return list(frames)
+    return list(tables)
+
 
+def run_sql(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, out: str | None = None) -> DataFrame:
+    """Run ``query`` (Spark SQL) over the flat tables of ``root``.
 
-def run_sql(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """Register the flat tables of ``root`` and run ``query`` (Spark SQL) over them."""
-    register_tables(Landed(spark, root))
+    The tables are those of the last refresh; raw documents are read only if there are none yet.
+    """
+    register_tables(spark, root, out)
     return spark.sql(query)
 
 

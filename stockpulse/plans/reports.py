@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.operators import flatten, reports
+from stockpulse.operators import flatten, ranking, reports
 from stockpulse.plans import storage
 from stockpulse.plans.flat_sql import (
     BUILD_LINES_SQL,
@@ -16,6 +18,7 @@ from stockpulse.plans.flat_sql import (
     with_ctes,
 )
 from stockpulse.plans.inputs import Landed
+from stockpulse.sources import landed
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -239,3 +242,37 @@ SELECT date, count(*) FILTER (WHERE closed IS NOT TRUE)::BIGINT AS n_open,
        count(*) FILTER (WHERE closed IS TRUE)::BIGINT AS n_closed,
        count(*) FILTER (WHERE closed IS NULL)::BIGINT AS n_unknown
 FROM work_orders GROUP BY date"""
+
+
+def backlog_concentration(spark: SparkSession, root: str, share: str = "0.8") -> DataFrame:
+    """The largest open orders that together make up ``share`` of the backlog value.
+
+    Shipping these first clears most of the backlog.  An order counts in its latest
+    landed version.
+    """
+    orders = storage.materialize(ranking.dealt_in_order(
+        reports.open_order_amounts(landed.sales_orders(spark, root)), F.desc("open_amount"), F.asc("order_id")), "open-orders")
+    total = orders.agg(F.sum("open_amount").alias("total")).first().total or 0
+    ranked = ranking.running_totals(orders, "open_amount", F.desc("open_amount"), F.asc("order_id"))
+    enough = F.lit(Decimal(share) * total)
+    return ranked.where(F.col("running_amount") - F.col("open_amount") < enough).select(
+        "rank", "order_id", "customer_id", "open_amount", "running_amount")
+
+
+# The open orders that make up 80 % of the backlog value, in plain SQL.
+BACKLOG_CONCENTRATION_SQL = """
+WITH latest AS (
+  SELECT id, customer.id AS customer_id, closed, lines FROM sales_orders
+  QUALIFY row_number() OVER (
+    PARTITION BY id
+    ORDER BY fetched_at DESC, (archived = 'yes') DESC, pass_id DESC, start DESC, pos DESC) = 1),
+lines AS (SELECT id, customer_id, unnest(lines) AS l FROM latest WHERE closed IS NOT TRUE),
+amounts AS (
+  SELECT id AS order_id, customer_id, sum((l.quantity - l.shipped) * l.unitprice)::DECIMAL(38, 12) AS open_amount
+  FROM lines GROUP BY ALL),
+ranked AS (
+  SELECT row_number() OVER w AS rank, *, (sum(open_amount) OVER w)::DECIMAL(38, 12) AS running_amount,
+         (sum(open_amount) OVER ())::DECIMAL(38, 12) AS total
+  FROM amounts WHERE open_amount > 0 WINDOW w AS (ORDER BY open_amount DESC, order_id))
+SELECT rank, order_id, customer_id, open_amount, running_amount FROM ranked
+WHERE (running_amount - open_amount) * 5 < total * 4"""

@@ -125,6 +125,23 @@ def read_table(spark: SparkSession, name: str, schema: T.StructType,
     return None if path is None else read_version(spark, path, schema)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, at = _fs(spark, path)
+    out = fs.create(at, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def last_text(spark: SparkSession, folder: str) -> str | None:
+    """The text of the last file of ``folder`` by name, or None without one."""
+    fs, at = _fs(spark, folder)
+    names = sorted(s.getPath().toString() for s in fs.listStatus(at)) if fs.exists(at) else []
+    return spark.read.text(names[-1], wholetext=True).first().value if names else None
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

@@ -159,7 +159,9 @@ def test_publish_writes_a_complete_outbox(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == rows
     latest = publish.latest_outbox(spark, outbox_root)
     assert sorted(tuple(r) for r in latest.collect()) == rows
-    versions = [p for p in (tmp_path / "outbox").iterdir() if p.is_dir()]
-    assert len(versions) == 2 and all((v / "_SUCCESS").exists() for v in versions)
-    series_dirs = {p.name for p in versions[0].iterdir() if p.is_dir()}
-    assert all(name.startswith("series_id=") for name in series_dirs)
+    # what a delivery job reads holds one run's bodies, and a read of the whole folder finds none to send twice
+    current = publish.current_outbox(spark, outbox_root)
+    plain = spark.read.json(current)
+    assert sorted((r.series_id, r.year, r.batch_no, r.n_records, r.n_bytes, r.body) for r in plain.collect()) == rows
+    assert spark.read.schema("body string").json(outbox_root).count() == 0
+    assert sorted(tuple(r) for r in first.collect()) == rows

@@ -7,10 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from stockpulse.operators import reports
+from stockpulse.operators import ranking, reports
 from stockpulse.plans import refresh
 from stockpulse.plans import reports as report_jobs
 from stockpulse.plans.inputs import Landed
+from tests.landing import edge_tables, landing, ref, sales_line, write_landing
 
 
 def test_distinct_item_estimates_are_within_five_percent(spark, sf001):
@@ -56,3 +57,47 @@ def test_run_sql_sees_the_flat_tables(spark, tiny):
     assert out.first().n > 0
     assert set(refresh.flat_table_columns()) == {
         "build_lines", "items", "sales_lines", "shipment_lines", "work_orders"}
+
+
+def test_sql_reads_the_published_tables(spark, tmp_path):
+    folder, out = write_landing(spark, edge_tables(), str(tmp_path / "landing")), str(tmp_path / "tables")
+    query = "SELECT s.item_name, i.category FROM sales_lines s LEFT JOIN items i ON i.item_id = s.item_id"
+    first = refresh.run_sql(spark, folder, query, out)
+    again = refresh.run_sql(spark, folder, query, out)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, first.collect()))
+    assert again.inputFiles() and all(str(tmp_path / "tables") in path for path in again.inputFiles())
+    assert len(list((tmp_path / "tables" / "sales_lines").iterdir())) == 1
+
+
+def test_running_totals_equal_a_sorted_loop(spark):
+    rows = [(i, (i * 7919) % 40) for i in range(500)]
+    order = F.desc("amount"), F.asc("id")
+    dealt = ranking.dealt_in_order(spark.createDataFrame(rows, "id long, amount long"), *order).cache()
+    total, want = 0, []
+    for rank, (i, amount) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1):
+        total += amount
+        want.append((i, amount, rank, total))
+    assert dealt.select("part").distinct().count() > 1
+    assert sorted(map(tuple, ranking.running_totals(dealt, "amount", *order).collect()), key=lambda r: r[2]) == want
+
+
+def test_backlog_concentration_by_hand(spark, tmp_path):
+    def order(i, start, lines, closed=None, customer=1, archived="no"):
+        return {"id": i, "number": f"SO-{i}", "date": None, "closed": closed, "customer": ref(customer, "c"), "department": None,
+                "lines": [sales_line(1, "x", *line) for line in lines], **landing(1, archived, start, 0, start)}
+
+    orders = [
+        order(1, 1, [(5, 0, 10)]),                           # 50, ties with order 2
+        order(2, 2, [(6, 1, 10), (None, 0, 9), (1, 0, None)]),
+        order(3, 3, [(9, 0, 100)]), order(3, 4, [(2, 1, 30)]),  # the later version counts: 30
+        order(4, 5, [(1, 3, 10)]), order(5, 6, []),          # shipped beyond the order; no lines
+        order(6, 7, [(100, 0, 10)], closed=True), order(7, 8, [(1, 0, 5)], closed=False),
+    ]
+    folder = write_landing(spark, {**edge_tables(), "sales_orders": orders + orders[:1]}, str(tmp_path / "landing"))
+    found = report_jobs.backlog_concentration(spark, folder).collect()
+    # 108 of 135 are needed
+    assert [(r["rank"], r.order_id, r.customer_id, int(r.open_amount), int(r.running_amount))
+            for r in sorted(found)] == [(1, 1, 1, 50, 50), (2, 2, 1, 50, 100), (3, 3, 1, 30, 130)]
+    assert len(report_jobs.backlog_concentration(spark, folder, "1").collect()) == 4
+    assert report_jobs.backlog_concentration(
+        spark, write_landing(spark, {**edge_tables(), "sales_orders": orders[4:6]}, str(tmp_path / "none"))).collect() == []

@@ -53,6 +53,7 @@ JOBS = {
                                  reports.METRIC_CONSISTENCY_CHECK_SQL),
     "lines_with_category": (reports.lines_with_category, reports.LINES_WITH_CATEGORY_SQL),
     "backlog_by_item": (reports.backlog_by_item, reports.BACKLOG_BY_ITEM_SQL),
+    "backlog_concentration": (reports.backlog_concentration, reports.BACKLOG_CONCENTRATION_SQL),
     "item_daily_flow": (reports.item_daily_flow, reports.ITEM_DAILY_FLOW_SQL),
     "top_items_by_units_sold": (reports.top_items_by_units_sold,
                                 reports.TOP_ITEMS_BY_UNITS_SOLD_SQL),
