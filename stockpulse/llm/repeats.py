@@ -109,7 +109,7 @@ def _runs(window: int, large: np.ndarray):
             row, start = row[order], start[order]
             first, last = _stretches(row, start)
             yield pa.record_batch({
-                "block": tx.mix(row[first].astype(np.uint64) + found[:1]).view(np.int64), "doc_id": doc[row[first]],
+                "block": tx.mix((doc[row[first]] ^ mark[row[first]]).view(np.uint64)).view(np.int64), "doc_id": doc[row[first]],
                 "mark": mark[row[first]], "start": start[first], "end": start[last] + np.int32(window),
                 "windows": pa.nulls(len(first), pa.binary())})
     return run
