@@ -35,19 +35,28 @@ UNKNOWN = 0.7
 _TAG = "spdx license identifier"
 _EXPRESSION = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.I)
 _TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
+#: What ends an expression, or goes on with it, after an identifier.
+_FOLLOWS = re.compile(r"\s*($|[()]|\*/|-->|(and|or|with)\s)", re.I)
+#: Say that there is no licence, or that none is named.
+_NOTHING = ("none", "noassertion")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def _families(label: str) -> list[str]:
+    """The known families that an identifier starts with, up to a hyphen, a plus sign or its end."""
+    return [name for name in RESTRICTS if label == name or label.startswith((name + "-", name + "+"))]
+
+
 def restriction(label: str) -> float:
-    """From 0 (free) to 1 (no reuse), by the longest known start of the identifier."""
-    known = [name for name in RESTRICTS if label.startswith(name)]
+    """From 0 (free) to 1 (no reuse), by the longest known family of the identifier."""
+    known = _families(label)
     return RESTRICTS[max(known, key=len)] if known else UNKNOWN
 
 
 def _is_licence(token: str) -> bool:
     return (token.removesuffix("+") in IDENTIFIERS or token.startswith("licenseref-")
-            or any(token.startswith(name) for name in RESTRICTS))
+            or bool(_families(token)))
 
 
 def evaluate(expression: str) -> tuple[set[str], float]:
@@ -56,7 +65,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
     ``and`` restricts as its stricter side, ``or`` as its freer one, and an exception
     after ``with`` takes a quarter off.  Identifiers outside the SPDX list are unknown
     licences after an operator in upper case, and at the start unless they are a word
-    in lower case.  Reading ends where the text no longer fits the grammar; an operator
+    in lower case; but only if the expression ends there or goes on with an operator or a
+    bracket, as prose doesn't.  NONE and NOASSERTION are no licence.  Reading ends where the text no longer fits the grammar; an operator
     without a right side is dropped, as is an open bracket.
     """
     values: list[tuple[set[str], float]] = []
@@ -73,7 +83,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
     want_value, at, before = True, 0, ""
     while found := _TOKEN.match(expression, at):
         token, at = found[1].lower(), found.end()
-        unlisted = before.isupper() or not before and not (found[1].isalpha() and found[1].islower())
+        unlisted = ((before.isupper() or not before and not (found[1].isalpha() and found[1].islower()))
+                    and _FOLLOWS.match(expression, at))
         if token == "(" and want_value:
             operators.append(token)
         elif token == ")" and not want_value and "(" in operators:
@@ -85,6 +96,9 @@ def evaluate(expression: str) -> tuple[set[str], float]:
                 apply()
             operators.append(token)
             want_value, before = True, found[1]
+        elif want_value and token in _NOTHING:
+            values.append((set(), 0.0))
+            want_value = False
         elif want_value and token not in ("(", ")") and (
                 unlisted or _is_licence(token) or operators and operators[-1] == "with"):
             values.append(({token}, restriction(token)))

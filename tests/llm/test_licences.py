@@ -51,3 +51,12 @@ def test_expressions(text, labels, value):
 def test_tagged_expression_adds_labels():
     found = licences.scan("// SPDX-License-Identifier: BSD-3-Clause OR MIT\nMIT License", licences._automaton())
     assert found["base_labels"] == "mit" and found["labels"] == "bsd-3-clause,mit" and found["n_base"] == 1
+
+
+def test_prose_after_a_tag_is_no_licence():
+    # invented lines after the tag
+    for line in ("See LICENSE file", "mitigated by law", "NONE", "NOASSERTION", "The usual terms apply", ""):
+        assert licences.evaluate(line) == (set(), 0.0)
+    assert licences.evaluate("MIT, see LICENSE") == ({"mit"}, 0.2)
+    assert licences.evaluate("Acme-1.0 */")[0] == {"acme-1.0"}
+    assert licences.evaluate("NONE OR MIT")[0] == {"mit"}
