@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm import (
     alignment, codes, jaccard, language, licences, packing, pieces, quality, repeats, shards, shared, vectors, warc,
 )
+from stockpulse.plans import storage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,8 +34,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 40 shards whose total sizes are near equal."""
-    rows = shards.sharded(_table(spark, folder, "documents"), shards=40)
+    """All documents in 40 shards whose total sizes are near equal; the folder's next run edits the same map."""
+    rows = shards.sharded(_table(spark, folder, "documents"), 40, f"{storage.tables_dir(spark, folder)}/shard-map")
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -8,12 +8,13 @@ the shards' sizes are near equal.  A record moves only when its slot does.
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.shared import folder, write_once
+from stockpulse.llm.shared import write_once
+from stockpulse.plans import storage
 
 SLOTS = 4096
 
@@ -29,16 +30,18 @@ class SlotMap:
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this version to the map's table at ``path``."""
         slots = spark.range(len(self.shard)).select(
-            F.col("id").alias("slot"), pick(self.shard, F.col("id")).alias("shard"), F.lit(self.shards).alias("shards"))
-        slots.coalesce(1).write.mode("errorifexists").parquet(f"{path}/version={self.version}")
+            F.col("id").alias("slot"), pick(self.shard, F.col("id")).alias("shard"), F.lit(self.shards).alias("shards"),
+            F.lit(self.version).alias("version"))
+        storage.write_version(slots.coalesce(1), path)
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "SlotMap":
-        """The latest version at ``path``."""
-        table = spark.read.parquet(path)
-        version = table.agg(F.max("version")).first()[0]
-        rows = table.where(F.col("version") == version).orderBy("slot").collect()
-        return SlotMap(rows[0].shards, [row.shard for row in rows], version)
+    def load(spark: SparkSession, path: str) -> "SlotMap | None":
+        """The latest complete version at ``path``, or None."""
+        latest = storage.latest_version(spark, path)
+        if latest is None:
+            return None
+        rows = spark.read.parquet(latest).orderBy("slot").collect()
+        return SlotMap(rows[0].shards, [row.shard for row in rows], rows[0].version)
 
 
 def pick(values: list[int], at: Column) -> Column:
@@ -121,12 +124,21 @@ def placed(sharding: Sharding, slots: SlotMap) -> DataFrame:
         (pick(before, at) + own - 1).cast("long").alias("slot"), "virtual_slot")
 
 
-def sharded(docs: DataFrame, shards: int) -> DataFrame:
+def sharded(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
     """All rows of ``docs`` in ``shards`` shards of near equal size; see ``placed``.
 
-    The map is kept as a table in the shared folder.  No rows give no rows.
+    The map from slots to shards is kept as a table at ``map_path``.  The next call with that
+    path edits it, so that a grown table moves few rows; a smaller number of shards
+    starts a new map.  No rows give no rows.
     """
-    sharding = slotted(docs)
-    slots = balanced(sharding.sizes, shards)
-    slots.save(docs.sparkSession, folder(docs.sparkSession, "slot-map"))
+    spark, sharding = docs.sparkSession, slotted(docs)
+    old = SlotMap.load(spark, map_path)
+    if old is None:
+        slots = balanced(sharding.sizes, shards)
+    elif old.shards > shards:
+        slots = replace(balanced(sharding.sizes, shards), version=old.version + 1)
+    else:
+        slots = rebalanced(old, sharding.sizes, shards)
+    if old is None or (slots.shards, slots.shard) != (old.shards, old.shard):
+        slots.save(spark, map_path)
     return placed(sharding, slots)
