@@ -4,7 +4,7 @@ Wide views (``daily_kpis``, ``category_kpis``, ``monthly_kpis``) are built as
 a union of narrow daily aggregates followed by one grouped pivot, rather
 than a chain of full outer joins: one shuffle of small rows, and no join
 key can be skewed.  Anything that meets the item dimension goes through
-``metrics.with_category`` with a size-checked broadcast.
+``metrics.with_category``.
 """
 
 from __future__ import annotations
