@@ -34,7 +34,7 @@ SALES_LINES_COLUMNS = [
 WORK_ORDERS_COLUMNS = ["date", "work_order_id", "is_open"]
 
 
-def _unique_lines(documents: DataFrame, array_col: str, header: dict[str, Column],
+def unique_lines(documents: DataFrame, array_col: str, header: dict[str, Column],
                   fields: dict[str, str]) -> DataFrame:
     """Explode a document array into flat lines, each landed line once.
 
@@ -56,7 +56,7 @@ def _unique_lines(documents: DataFrame, array_col: str, header: dict[str, Column
 
 
 def _item_lines(documents: DataFrame, array_col: str) -> DataFrame:
-    return _unique_lines(
+    return unique_lines(
         documents, array_col, {"date": C.day_of("date")},
         {"item_id": "item.id", "item_name": "item.name", "quantity": "quantity"},
     )
@@ -95,7 +95,7 @@ def flatten_sales(sales_orders: DataFrame) -> DataFrame:
     ``open_amount`` is the unshipped value ``(quantity - shipped) * unit_price``,
     0 for a closed order; it is not clamped, so over-shipping is negative.
     """
-    lines = _unique_lines(
+    lines = unique_lines(
         sales_orders, "lines",
         {"date": C.day_of("date"),
          "department": C.name_or("department", C.DEFAULT_DEPARTMENT),
