@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import delivery
-from stockpulse.plans import storage
+from stockpulse.operators import delivery, outbox
+from stockpulse.plans import publish, storage
 from stockpulse.sources import landed
 
 
@@ -23,3 +23,15 @@ def dashboard_state(spark: SparkSession, root: str) -> DataFrame:
     """What the dashboard shows after all pushes, partly failed runs included."""
     return delivery.dashboard_state(landed.read_table(spark, root, "outbox_bodies"),
                                     landed.read_table(spark, root, "push_responses"))
+
+
+def delta_outbox(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The points whose newest value the dashboard doesn't show, and an outbox with only their records.
+
+    Every run makes all history again, of which most points are shown already.
+    """
+    newest = delivery.newest_points(landed.read_table(spark, root, "outbox_bodies"))
+    outdated = storage.materialize(delivery.outdated_points(newest, dashboard_state(spark, root)), "outdated-points")
+    publish.write_outbox(spark, outbox.outbox_batches(delivery.records_to_send(outdated)),
+                         folder or f"{storage.tables_dir(spark, root)}/delta_outbox")
+    return outdated.drop("record")

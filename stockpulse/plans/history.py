@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.operators import flatten, history, metrics
+from stockpulse.plans import storage
 from stockpulse.plans.inputs import Landed
 from stockpulse.sources import landed
 
@@ -35,3 +36,15 @@ def double_count_impact(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(history.excess("units_shipped", metrics.units_shipped(src.shipment_lines),
                                     metrics.units_shipped(shipments)))
         .unionByName(history.excess("units_sold", metrics.units_sold(src.sales_lines), metrics.units_sold(sales))))
+
+
+def category_units_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Units ordered per category as each dashboard run had to count them, to audit what it published.
+
+    Every run counts all history again, under the item master known when it was made.
+    """
+    src = Landed(spark, root)
+    columns = ["id", "category", *landed.DOCUMENT_KEY, "fetched_at"]
+    items = src.table("item_catalog").select(*columns).unionByName(src.table("item_sweeps").select(*columns))
+    runs = storage.materialize(history.numbered_runs(src.table("outbox_bodies")), "runs")
+    return history.category_units(items, runs, src.sales_lines, runs.count())

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.operators import allocation, history, profile, refetch
+from stockpulse.operators import allocation, baskets, history, profile, refetch
 from stockpulse.operators import pages as page_ops
 from stockpulse.plans import storage
 from stockpulse.sources import landed
@@ -57,3 +57,9 @@ def period_order_profile(spark: SparkSession, root: str, out: str | None = None)
                                       "daily_order_profile", out or storage.tables_dir(spark, root))
     months = profile.profiles(summaries, F.trunc("date", "month").alias("month"))
     return months.unionByName(profile.profiles(summaries).withColumn("month", F.lit(None).cast("date")))
+
+
+def items_ordered_together(spark: SparkSession, root: str, min_share: str = "0.0001", min_orders: int = 20) -> DataFrame:
+    """Sets of items, of any size, that are often ordered together, for kits and joint stock."""
+    orders = baskets.baskets(history.latest_versions(landed.sales_orders(spark, root)))
+    return baskets.frequent_sets(storage.materialize(orders, "baskets"), min_share, min_orders)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
-from stockpulse.operators import delivery, history, page_scan
+from stockpulse.operators import delivery, history, outbox, page_scan
 from stockpulse.operators import pages as page_ops
+from stockpulse.plans import publish
 from stockpulse.sources import schemas
 
 
@@ -91,6 +94,48 @@ def test_dashboard_shows_the_latest_accepted_values(pushes):
         ("$M", "Item", None, Decimal(2), 1)], key=repr)
 
 
+def test_delta_holds_only_what_the_dashboard_lacks(spark, pushes, tmp_path):
+    point = '{"$M":%s,"date":"%s","Item":%s}'
+    made = [point % ("4.00", "2025-01-01", '" a\\""'), point % (7, "2025-01-01", "null"), point % (5, "2025-01-02", '"b"'),
+            point % (6, "2025-01-02", '"b"')]
+    late = (9, 2, 0, at(5), '{"data":[' + ",".join(made) + "]}")
+    bodies = pushes[0].unionByName(spark.createDataFrame([late, late], schemas.OUTBOX_BODIES))
+    found = delivery.outdated_points(delivery.newest_points(bodies), delivery.dashboard_state(*pushes))
+    assert rows(found, "date", "dimension_name", "dimension_value", "value", "shown_value") == sorted([
+        (dt.date(2025, 1, 1), "Item", None, Decimal(7), Decimal(2)), (dt.date(2025, 1, 2), "Item", "b", Decimal(6), None),
+        (dt.date(2025, 1, 1), None, None, None, Decimal("12345678901234567890.123456"))], key=repr)
+    sent = publish.write_outbox(spark, outbox.outbox_batches(delivery.records_to_send(found)), str(tmp_path)).collect()
+    assert sorted((r["date"], r["$M"], r["Item"]) for row in sent for r in json.loads(row.body)["data"]) == [
+        ("2025-01-01", 7, None), ("2025-01-02", 6, "b")]
+
+
+def test_categories_at_each_run_equal_a_plain_search(spark):
+    draw = random.Random(8)
+    # made-up item documents and runs that share some of their times
+    items = [(draw.randint(1, 6), draw.choice(["A", "B", "a", None]), at(draw.randint(0, 20)), draw.randint(1, 3), 1, i)
+             for i in range(60)]
+    made = {5: at(0), 3: at(4), 8: at(11), 2: at(11), 9: at(23)}
+    lines = [(draw.choice([1, 2, 3, 7, None]), draw.choice([None, Decimal("1.5"), Decimal(-2)])) for _ in range(40)]
+    lines += [(4, None)]
+    expected = defaultdict(list)
+    for run, time in made.items():
+        for item, quantity in lines:
+            seen = [(d[2], *d[3:], d[1] or "Not Set") for d in items if d[0] == item and d[2] < time]
+            if seen:
+                expected[run, max(seen)[-1]].append(quantity)
+    documents = spark.createDataFrame(
+        [(i, c and (1, c), t, *place) for i, c, t, *place in items],
+        "id long, category struct<id:long,name:string>, fetched_at timestamp, pass_id long, start long, pos int")
+    runs = history.numbered_runs(spark.createDataFrame(
+        [(run, time + dt.timedelta(minutes=m)) for run, time in made.items() for m in (0, 5)], "run_id long, created_at timestamp"))
+    sold = spark.createDataFrame(lines, "item_id long, quantity decimal(18,6)")
+    found = history.category_units(documents, runs, sold, len(made))
+    totals = {key: [q for q in group if q is not None] for key, group in expected.items()}
+    assert rows(found, "run_id", "category", "n_lines", "units") == sorted(
+        [(*key, len(expected[key]), sum(known) if known else None) for key, known in totals.items()], key=lambda r: repr(
+            (*r[:3], r[3] if r[3] is None else Decimal(r[3]).quantize(Decimal("0.000001")))))
+
+
 def _pages(spark, *pages):
     shape = "entity string, pass_id long, archived string, start long, attempt int, body string"
     return page_scan.last_bodies(spark.createDataFrame(

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tests.landing import FETCHED, item_line, landing, page_log_row
-from stockpulse.operators import allocation, profile, refetch
+from stockpulse.operators import allocation, baskets, profile, refetch
 from stockpulse.plans import planning
 from stockpulse.sources import landed, schemas
 
@@ -130,3 +131,28 @@ def test_profile_of_a_range_without_prices_or_days(spark):
     assert [tuple(r) for r in planning.order_profile(summaries, DAY, DAY).collect()] == [(0.0, 0.0, None, None)]
     late = DAY + dt.timedelta(days=1)
     assert planning.order_profile(summaries, late, late).collect() == []
+
+
+def test_frequent_sets_equal_a_plain_count(spark):
+    draw = random.Random(3)
+    orders = [sorted(draw.sample(range(1, 9), draw.randint(1, 6))) for _ in range(120)]
+    counts = Counter(group for order in orders for size in range(2, 7) for group in combinations(order, size))
+    rows = spark.createDataFrame(list(enumerate(orders)), "id long, items array<bigint>")
+    for share, least in (("0.0001", 20), ("0.1", 1), ("0.25", 20)):
+        limit = max(least, float(share) * len(orders))
+        found = baskets.frequent_sets(rows, share, least).collect()
+        assert {tuple(r["items"]): r.n_orders for r in found} == {k: n for k, n in counts.items() if n >= limit}
+        assert len(found) == len({tuple(r["items"]) for r in found})
+    assert baskets.frequent_sets(rows.limit(0)).collect() == []
+
+
+def test_baskets_hold_each_item_once(spark):
+    def order(number, *ids):
+        lines = [{"item": i and {"id": i, "name": "n"}, "quantity": None, "shipped": None, "unitprice": None,
+                  "linenumber": 1, "description": None} for i in ids]
+        row = {"id": number, "lines": lines, **landing(1, "no", 1, number)}
+        return tuple(row.get(name) for name in schemas.SALES_ORDERS.fieldNames())
+
+    rows = spark.createDataFrame([order(1, 5, None, 3, 5), order(1, 5, None, 3, 5), order(2, None), order(3)],
+                                 schemas.SALES_ORDERS)
+    assert [tuple(r) for r in baskets.baskets(rows).collect()] == [(1, [3, 5])]
