@@ -33,6 +33,7 @@ def document_headers(builds: DataFrame, sales_orders: DataFrame, shipments: Data
     """``entity, pass_id, archived, start, pos, id, date`` (raw text) of landed documents.
 
     Includes the line-array size as ``n_lines`` (NULL for items and work orders).
+    A page landed twice has its documents twice; the reports filter first and then keep one.
     """
     parts = [
         builds.select(F.lit("build").alias("entity"), *DOCUMENT_KEY, "archived", "id",
@@ -50,12 +51,12 @@ def document_headers(builds: DataFrame, sales_orders: DataFrame, shipments: Data
         parts.append(item_catalog.select(F.lit("item").alias("entity"), *DOCUMENT_KEY,
                                          "archived", "id", F.lit(None).cast("string").alias("date"),
                                          F.lit(None).cast("int").alias("n_lines")))
-    return _union(parts).dropDuplicates(POSITION)
+    return _union(parts)
 
 
 def archive_overlap(headers: DataFrame) -> DataFrame:
     """Ids landed in both the active and the archived sweep of their entity."""
-    per_id = headers.groupBy("entity", "id").agg(
+    per_id = headers.dropDuplicates(POSITION).groupBy("entity", "id").agg(
         F.count("*").alias("n_rows"),
         F.max((F.col("archived") == "no").cast("int")).alias("in_active"),
         F.max((F.col("archived") == "yes").cast("int")).alias("in_archive"),
@@ -67,15 +68,13 @@ def archive_overlap(headers: DataFrame) -> DataFrame:
 def malformed_dates(headers: DataFrame) -> DataFrame:
     """Documents whose date text has no valid ``yyyy-MM-dd`` day in its first ten characters."""
     bad = headers.where((F.col("entity") != "item") & ~C.is_valid_day("date"))
-    return bad.select("entity", "pass_id", "start", "pos", "id",
-                      F.col("date").alias("raw_date"))
+    return bad.dropDuplicates(POSITION).select(*POSITION, "id", F.col("date").alias("raw_date"))
 
 
 def documents_without_lines(headers: DataFrame) -> DataFrame:
     """Build, shipment and sales order documents whose line array is empty."""
     empty = headers.where(F.col("n_lines") == 0)
-    return empty.select("entity", "pass_id", "start", "pos", "id",
-                        C.day_of("date").alias("date"))
+    return empty.dropDuplicates(POSITION).select(*POSITION, "id", C.day_of("date").alias("date"))
 
 
 def duplicate_item_ids(items: DataFrame) -> DataFrame:
@@ -89,8 +88,11 @@ def duplicate_item_ids(items: DataFrame) -> DataFrame:
 
 
 def order_lines(sales_orders: DataFrame) -> DataFrame:
-    """Sales order lines keyed by ``(order_id, pass_id, linenumber)``, landed copies once."""
-    docs = distinct_documents(sales_orders).select(
+    """Sales order lines keyed by ``(order_id, pass_id, linenumber)``.
+
+    A page landed twice has its lines twice; the reports filter first and then keep one.
+    """
+    docs = sales_orders.select(
         F.col("id").alias("order_id"), "pass_id", C.day_of("date").alias("date"), "closed",
         F.explode("lines").alias("line"))
     return docs.select(
