@@ -7,8 +7,9 @@ hashes is cut into more segments than two similar sets can have differences:
 at least one segment, and usually many, then hold the same subset of both sets.
 
 * Every set is indexed by its subset in each segment.  Of these it needs to
-  probe only one more than the possible differences, and probes the largest,
-  which are the rarest; empty ones are probed only if nothing else is left.
+  probe only one more than the possible differences, and probes those whose rarest
+  n-gram is in the fewest texts; empty ones are probed only if nothing else is left.
+  So texts that share a passage with many others, and nothing else, don't meet.
 * Where one difference is possible, one segment is cheapest: a set is then
   indexed by the whole and by its one-deletion neighbourhood.
 
@@ -42,6 +43,9 @@ BLOCK_SHINGLES = 500_000
 HUBS = 40
 #: Element counts by which sets of large families are compared first.
 COUNTS = 1024
+#: Counters that tell common n-grams from rare ones; those of one number are summed up together.
+COUNTERS = 2**20
+_CHUNKS = 64
 
 
 def shingle_sets(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,18 +95,55 @@ class Bands:
         self.differences = (100 - percent) * largest // (100 + percent)
 
 
-def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and signatures of all sets; an even signature is probed, an odd one only indexed."""
+def _counter(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(COUNTERS, np.int64)
+        for part in tx.slices(batches):
+            uses += np.bincount(_counter(shingle_sets(tx.Texts(part["text"]), size)[0]), minlength=COUNTERS)
+        yield pa.record_batch({"chunk": np.arange(_CHUNKS), "uses": pa.array(list(uses.reshape(_CHUNKS, -1)), pa.list_(pa.int64()))})
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    uses = table["uses"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).sum(0)
+    return pa.table({"chunk": table["chunk"][:1], "uses": pa.array([uses], pa.list_(pa.int64()))})
+
+
+def commonness(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the n-grams of each counter are, from 0 to 254, in steps of a ninth.
+
+    All texts are counted.  The counters are of fixed number, so a rare n-gram may share that of a common one.
+    """
+    chunks = (docs.select("text").mapInArrow(_count(size), "chunk long, uses array<long>")
+              .groupBy("chunk").applyInArrow(_summed, "chunk long, uses array<long>").collect())
+    uses = np.zeros((_CHUNKS, COUNTERS // _CHUNKS))
+    for chunk, found in chunks:
+        uses[chunk] = found
+    return np.minimum(8 * np.log2(1 + uses.ravel()), 254).astype(np.uint8)
+
+
+def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands,
+               common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and signatures of all sets; an even signature is probed, an odd one only indexed.
+
+    ``common`` comes from ``commonness``; without it the largest subsets count as the rarest.  It decides
+    which signatures are probed, not whether two similar sets meet.
+    """
     sizes = np.diff(bounds)
     band = np.searchsorted(bands.edges, sizes, "right") - 1
     codes = tx.mix(values + np.uint64(1))
+    common = np.zeros(len(values), np.uint8) if common is None else common[_counter(values)]
     rows, found = [], []
     for scheme in np.unique(np.r_[band, band - 1]):
         if scheme < 0 or not bands.differences[scheme]:
             continue  # only equal sets are similar here
         own = np.flatnonzero((band == scheme) | (band == scheme + 1))
         of, sig = (_neighbourhoods if bands.differences[scheme] == 1 else _segments)(
-            values, codes, bounds, own, int(bands.differences[scheme]))
+            values, codes, common, bounds, own, int(bands.differences[scheme]))
         probed = sig & np.uint64(1)
         rows.append(own[of])
         found.append((tx.mix((sig >> np.uint64(1)) + np.uint64(int(scheme) * 0x9E3779B97F4A7C15 % 2**64))
@@ -112,7 +153,7 @@ def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _neighbourhoods(values, codes, bounds, own, differences):
+def _neighbourhoods(values, codes, common, bounds, own, differences):
     """The whole set and the set less each element."""
     counts = bounds[own + 1] - bounds[own]
     at, of = tx.ranges(bounds[own], counts), np.repeat(np.arange(len(own)), counts)
@@ -120,8 +161,8 @@ def _neighbourhoods(values, codes, bounds, own, differences):
     return np.r_[np.arange(len(own)), of], np.r_[sums, sums[of] - codes[at]] & ~np.uint64(1)
 
 
-def _segments(values, codes, bounds, own, differences):
-    """The subset in each segment of the universe; the largest are probed."""
+def _segments(values, codes, common, bounds, own, differences):
+    """The subset in each segment of the universe; the rarest are probed."""
     need = differences + 1
     n = need + need // 10 + 24
     counts = bounds[own + 1] - bounds[own]
@@ -131,6 +172,7 @@ def _segments(values, codes, bounds, own, differences):
     starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
     segment, ends = segment[starts], np.r_[starts, len(at)]
     size, sums = np.diff(ends), _sums(codes[at], ends)
+    rarest = np.minimum.reduceat(common[at], starts)
     filled = np.bincount(segment // n, minlength=len(own))
     # a set that is similar to one with too few filled segments has few itself
     few = np.flatnonzero(filled <= 2 * differences)
@@ -139,8 +181,9 @@ def _segments(values, codes, bounds, own, differences):
         empty = np.setdiff1d(every, segment, assume_unique=True)
         segment, size = np.r_[segment, empty], np.r_[size, np.zeros(len(empty), np.int64)]
         sums = np.r_[sums, np.zeros(len(empty), np.uint64)]
+        rarest = np.r_[rarest, np.full(len(empty), 255, np.uint8)]
     row = segment // n
-    order = np.lexsort((-size, row))
+    order = np.lexsort((-size, rarest, row))
     first = np.searchsorted(row[order], np.arange(len(own)))
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order)) - first[row[order]]
@@ -157,7 +200,7 @@ def _keys(size: int):
     return run
 
 
-def _signature_rows(size: int, percent: int):
+def _signature_rows(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for part in tx.slices(batches):
@@ -165,7 +208,7 @@ def _signature_rows(size: int, percent: int):
             keys, first = np.unique(set_keys(values, bounds), return_index=True)
             counts = np.diff(bounds)[first]
             own = tx.ranges(bounds[first], counts)
-            rows, sig = signatures(values[own], np.r_[0, np.cumsum(counts)], bands)
+            rows, sig = signatures(values[own], np.r_[0, np.cumsum(counts)], bands, common)
             yield pa.record_batch({"signature": sig.view(np.int64), "key": keys[rows].view(np.int64)})
     return run
 
@@ -358,7 +401,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("doc_id"), "text")
     keys = write_once(docs.mapInArrow(_keys(shingle), "doc_id long, n_shingles long, key long"), "set-keys")
-    rows = docs.mapInArrow(_signature_rows(shingle, percent), "signature long, key long")
+    rows = docs.mapInArrow(_signature_rows(shingle, percent, commonness(docs, shingle)), "signature long, key long")
     shared = (rows.repartition(F.shiftright("signature", 1)).sortWithinPartitions("signature", "key")
               .mapInArrow(_links_to_first, "a long, b long"))
     families = components(shared)

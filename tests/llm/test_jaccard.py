@@ -52,6 +52,23 @@ def test_family_of_many_blocks(spark, monkeypatch):
     assert found(spark, rows, 85, 4) == brute_force(rows, 85, 4)
 
 
+def test_a_passage_that_many_texts_share_makes_no_family(spark, monkeypatch):
+    """Only near copies are compared, however many other texts hold the same passage."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(45)]
+    rows = [(i, " ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(200)]), None, None, 0) for i in range(150)]
+    rows.append((200, rows[7][1] + " more", None, None, 0))
+    sizes, in_blocks = [], jaccard._in_blocks
+
+    def spy(keys, families, percent):
+        sizes.extend(r["count"] for r in families.groupBy("root").count().collect())
+        return in_blocks(keys, families, percent)
+
+    monkeypatch.setattr(jaccard, "_in_blocks", spy)
+    assert found(spark, rows, 85, 4) == brute_force(rows, 85, 4)
+    assert sizes == [1]
+
+
 def test_no_rows_and_repeated_rows(spark):
     assert found(spark, [], 80, 5) == []
     rows = [(1, "a b c d e f", None, None, 0)] * 2
