@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from stockpulse.llm import texts as tx
-from stockpulse.llm.lookups import Lookup, numbers, one_list, slice_number
+from stockpulse.llm.lookups import GROUP_SLICES, Lookup, numbers, one_list, slice_number
 from stockpulse.llm.packing import Encoder, chunks
 from stockpulse.llm.shared import write_once
 
@@ -266,7 +266,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
     with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
         run = _align(a.read(), b.read())
-    slices = write_once(docs.select("doc_id", "text").mapInArrow(run, _SLICE), "aligned")
+    slices = write_once(docs.select("doc_id", "text").mapInArrow(run, _SLICE), "aligned", GROUP_SLICES)
     values = Lookup(slices, _best).values()
     return slices.drop("keys").join(values.hint("shuffle_hash"), "slice", "left").mapInArrow(
         _counted, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")

@@ -21,6 +21,8 @@ from stockpulse.llm.shared import write_once
 #: Keys of all slices that a bucket holds on average.
 BUCKET_KEYS = 500_000
 _LEAD = 20
+#: Slices that a reader holds at once.
+GROUP_SLICES = 4
 
 
 def slice_number(n: int) -> int:

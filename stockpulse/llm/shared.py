@@ -7,6 +7,10 @@ recomputation.  ``drop`` removes a table that this run wrote itself.
 Spark deletes a finished shuffle's files once the driver's garbage collector has
 found that no plan needs them.  In a job of many stages that can be long after, so
 the collector is called when a table is written.
+
+Readers decode up to 4096 rows of a Parquet row group at once.  Where one row holds
+a whole slice of the corpus, that can be all of a task's input, so such tables are
+written in groups of a few rows.
 """
 
 from __future__ import annotations
@@ -27,10 +31,11 @@ def folder(spark: SparkSession, label: str) -> str:
 class Stage:
     """A written intermediate table: ``df`` reads it, ``drop`` removes it."""
 
-    def __init__(self, df: DataFrame, label: str):
+    def __init__(self, df: DataFrame, label: str, group_rows: int | None = None):
         spark = df.sparkSession
         self.path = folder(spark, label)
-        df.write.mode("errorifexists").parquet(self.path)
+        limit = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+        df.write.mode("errorifexists").options(**limit).parquet(self.path)
         self.df = spark.read.schema(df.schema).parquet(self.path)
         gc.collect()
         spark.sparkContext._jvm.System.gc()
@@ -41,6 +46,6 @@ class Stage:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def write_once(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back."""
-    return Stage(df, label).df
+def write_once(df: DataFrame, label: str, group_rows: int | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back; at most ``group_rows`` rows are decoded at once."""
+    return Stage(df, label, group_rows).df
