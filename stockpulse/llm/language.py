@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm import texts as tx
-from stockpulse.llm.lookups import Lookup, numbers, one_list, slice_number
+from stockpulse.llm.lookups import GROUP_SLICES, Lookup, numbers, one_list, slice_number
 from stockpulse.llm.shared import write_once
 
 SLICE_BYTES = 2_000_000
@@ -207,7 +207,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     slices = write_once(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out")).mapInArrow(
         _read, "slice long, keys array<long>, uses array<long>, doc_id array<long>, held_out array<boolean>, "
-               "counts array<long>, tokens array<int>"), "word-slices")
+               "counts array<long>, tokens array<int>"), "word-slices", GROUP_SLICES)
     lookup = Lookup(slices, lambda keys, totals: totals)
     symbols = Symbols.of(lookup)
     model = Model(symbols)

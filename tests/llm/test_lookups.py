@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.llm import alignment, lookups
+from stockpulse.llm import alignment, language, lookups
 
 
 class Seen(Exception):
@@ -12,6 +12,7 @@ class Seen(Exception):
 
 
 @pytest.mark.parametrize("module,run", [
+    (language, lambda docs: language.scored(docs, F.lit(False))),
     (alignment, lambda docs: alignment.aligned_tokens(docs, *alignment.default_tokenizers()))])
 def test_readers_hold_few_slices_at_once(spark, monkeypatch, module, run):
     """However many slices one task wrote, a row group has a few of them."""
