@@ -146,6 +146,22 @@ def test_frequent_sets_equal_a_plain_count(spark):
     assert baskets.frequent_sets(rows.limit(0)).collect() == []
 
 
+def test_more_orders_are_spread_over_more_tasks(spark, monkeypatch):
+    seen, made = [], baskets.FPGrowth
+
+    class Spy(made):
+        def fit(self, dataset):
+            seen.append((dataset.rdd.getNumPartitions(), self.getOrDefault("numPartitions")))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Spy)
+    monkeypatch.setattr(baskets, "TASK_ORDERS", 5)
+    rows = spark.createDataFrame([(i, [1, 2 + i % 3]) for i in range(100)], "id long, items array<bigint>").coalesce(1)
+    found = {tuple(r["items"]): r.n_orders for r in baskets.frequent_sets(rows).collect()}
+    assert found == {(1, 2): 34, (1, 3): 33, (1, 4): 33}
+    assert seen == [(20, 20)]
+
+
 def test_baskets_hold_each_item_once(spark):
     def order(number, *ids):
         lines = [{"item": i and {"id": i, "name": "n"}, "quantity": None, "shipped": None, "unitprice": None,
