@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +43,12 @@ def shift_impact(changes: DataFrame, sales_lines: DataFrame) -> DataFrame:
 def latest_versions(documents: DataFrame) -> DataFrame:
     """The rows of each ``id`` with its latest version: by fetch time, then archived, then place.
 
-    Only ids and places are compared; copies of the chosen row stay.
+    Copies of the chosen row stay; rows without an ``id`` drop out.  All versions of a document meet
+    in one task, in a single shuffle of the columns that the caller reads.
     """
     place = F.struct("fetched_at", F.coalesce(F.col("archived") == "yes", F.lit(False)).alias("late"), *DOCUMENT_KEY)
-    last = documents.groupBy("id").agg(F.max(place).alias("last")).select(
-        "id", *[F.col(f"last.{c}").alias(c) for c in DOCUMENT_KEY])
-    return documents.join(last, ["id", *DOCUMENT_KEY], "left_semi")
+    last = documents.where("id is not null").withColumn("last", F.max(place).over(Window.partitionBy("id")))
+    return last.where(reduce(and_, [F.col(c) == F.col(f"last.{c}") for c in DOCUMENT_KEY])).drop("last")
 
 
 def excess(series_id: str, published: DataFrame, corrected: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.operators import flatten, history, metrics
 from stockpulse.plans import storage
@@ -21,21 +24,35 @@ def category_shift_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def double_count_impact(spark: SparkSession, root: str) -> DataFrame:
-    """By how much documents delivered in both sweeps inflate the daily totals."""
+    """By how much documents delivered in both sweeps inflate the daily totals.
+
+    Lines are read with only the columns that the totals need.  Order lines serve two
+    series, so they are summed up per day once.
+    """
     src = Landed(spark, root)
-    sales = flatten.flatten_sales(history.latest_versions(src.table("sales_orders")))
-    shipments = flatten.flatten_shipments(history.latest_versions(src.table("shipments")))
-    builds = flatten.flatten_builds(history.latest_versions(src.table("builds")))
-    orders = flatten.work_order_documents(src.table("workorder_pages"))
-    work_orders = flatten.work_order_rows(history.latest_versions(orders))
+    amounts, units = ["date", "quantity", "open_amount"], ["date", "quantity"]
+
+    def order_totals(orders: DataFrame) -> DataFrame:
+        lines = flatten.flatten_sales(orders, amounts)
+        return storage.materialize(lines.groupBy("date").agg(*[F.sum(c).alias(c) for c in amounts[1:]]), "order-totals")
+
+    orders, shipments, builds = (src.table(name) for name in ("sales_orders", "shipments", "builds"))
+    totals = storage.run_concurrently({"published": lambda: order_totals(orders),
+                                       "once": lambda: order_totals(history.latest_versions(orders))})
+    published, once = totals["published"], totals["once"]
+    work_orders = flatten.work_order_documents(src.table("workorder_pages"))
+
+    def both(total: Callable, flattened: Callable, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return total(flattened(documents)), total(flattened(history.latest_versions(documents)))
+
     return (
-        history.excess("open_sales_amount", metrics.open_sales_amount(src.sales_lines), metrics.open_sales_amount(sales))
-        .unionByName(history.excess("open_work_orders", metrics.open_work_orders(src.work_orders),
-                                    metrics.open_work_orders(work_orders)))
-        .unionByName(history.excess("units_built", metrics.units_built(src.build_lines), metrics.units_built(builds)))
-        .unionByName(history.excess("units_shipped", metrics.units_shipped(src.shipment_lines),
-                                    metrics.units_shipped(shipments)))
-        .unionByName(history.excess("units_sold", metrics.units_sold(src.sales_lines), metrics.units_sold(sales))))
+        history.excess("open_sales_amount", metrics.open_sales_amount(published), metrics.open_sales_amount(once))
+        .unionByName(history.excess("open_work_orders", *both(metrics.open_work_orders, flatten.work_order_rows, work_orders)))
+        .unionByName(history.excess("units_built", *both(
+            metrics.units_built, lambda documents: flatten.flatten_builds(documents, units), builds)))
+        .unionByName(history.excess("units_shipped", *both(
+            metrics.units_shipped, lambda documents: flatten.flatten_shipments(documents, units), shipments)))
+        .unionByName(history.excess("units_sold", metrics.units_sold(published), metrics.units_sold(once))))
 
 
 def category_units_by_run(spark: SparkSession, root: str) -> DataFrame:

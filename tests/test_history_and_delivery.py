@@ -10,10 +10,12 @@ from decimal import Decimal
 
 import pytest
 
-from stockpulse.operators import delivery, history, outbox, page_scan
+from stockpulse.operators import delivery, flatten, history, outbox, page_scan
 from stockpulse.operators import pages as page_ops
+from stockpulse.plans import history as jobs
 from stockpulse.plans import publish
 from stockpulse.sources import schemas
+from tests.landing import edge_tables, landing, write_landing
 
 
 def at(hour: int) -> dt.datetime:
@@ -62,6 +64,34 @@ def test_latest_version_and_excess(spark):
         [(day, Decimal(5), Decimal(0), Decimal(5)), (None, Decimal(2), Decimal(3), Decimal(-1))], key=repr)
 
 
+def test_latest_versions_shuffle_once_and_only_what_is_read(spark):
+    orders = spark.read.schema(schemas.SALES_ORDERS).parquet(write_landing(spark, edge_tables()) + "/sales_orders.parquet")
+    lines = flatten.flatten_sales(history.latest_versions(orders), ["date", "quantity"])
+    assert lines.columns == ["date", "quantity"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 2
+    assert "unitprice" not in plan and "customer" not in plan and "name:" not in plan
+
+
+def test_double_count_of_an_order_and_a_build_that_moved(spark):
+    tables = edge_tables()
+    order, build = tables["sales_orders"][0], tables["builds"][0]
+    tables["sales_orders"] += [order, order | {"date": "2023-03-05", **landing(4, "yes", 1, 1, minutes=5)}]
+    tables["builds"] += [build | landing(6, "yes", 1, 1)]
+    found = jobs.double_count_impact(spark, write_landing(spark, tables))
+    first, second, fifth = (dt.date(2023, 3, day) for day in (1, 2, 5))
+    sold, shipped = Decimal("302.675"), Decimal(4)
+    assert rows(found, "series_id", "date", "published", "corrected", "excess") == sorted([
+        ("open_sales_amount", first, sold, Decimal(0), sold), ("open_sales_amount", fifth, sold, sold, Decimal(0)),
+        ("open_sales_amount", second, Decimal(-3), Decimal(-3), Decimal(0)),
+        ("units_sold", first, Decimal(10), Decimal(4), Decimal(6)), ("units_sold", fifth, Decimal(6), Decimal(6), Decimal(0)),
+        ("units_sold", second, Decimal(9), Decimal(9), Decimal(0)),
+        ("units_built", first, Decimal(8), Decimal("4.5"), Decimal("3.5")),
+        ("units_shipped", second, shipped, shipped, Decimal(0)),
+        ("open_work_orders", first, Decimal(1), Decimal(1), Decimal(0)),
+        ("open_work_orders", second, Decimal(0), Decimal(0), Decimal(0))], key=repr)
+
+
 @pytest.fixture(scope="module")
 def pushes(spark):
     def body(body_id, *records):
