@@ -46,6 +46,9 @@ COUNTS = 1024
 #: Counters that tell common n-grams from rare ones; those of one number are summed up together.
 COUNTERS = 2**20
 _CHUNKS = 64
+#: Signatures that a task collects before it deals them out to buckets, and n-grams of all texts for each bucket.
+DEALT = 500_000
+BUCKET_SHINGLES = 500_000
 
 
 def shingle_sets(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,38 +203,71 @@ def _keys(size: int):
     return run
 
 
-def _signature_rows(size: int, percent: int, common: np.ndarray):
+def _dealt(sig: np.ndarray, key: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Signatures and their sets, in one row for each bucket's probed ones and one for its others."""
+    order = np.argsort((sig >> np.uint64(1)) | (sig << np.uint64(63)))
+    sig, key = sig[order], key[order]
+    bucket, indexed = (sig >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), sig & np.uint64(1)
+    place = bucket * np.uint64(2) + indexed
+    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    bounds = np.r_[starts, len(sig)]
+    return pa.record_batch({"bucket": bucket[starts].astype(np.int64), "indexed": indexed[starts].astype(np.int64),
+                            "signatures": tx.pack(sig >> np.uint64(1), bounds), "keys": tx.pack(key, bounds)})
+
+
+def _signature_rows(size: int, percent: int, common: np.ndarray, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(percent)
+        bands, sigs, sets, held = Bands(percent), [], [], 0
         for part in tx.slices(batches):
             values, bounds = shingle_sets(tx.Texts(part["text"]), size)
             keys, first = np.unique(set_keys(values, bounds), return_index=True)
             counts = np.diff(bounds)[first]
             own = tx.ranges(bounds[first], counts)
             rows, sig = signatures(values[own], np.r_[0, np.cumsum(counts)], bands, common)
-            yield pa.record_batch({"signature": sig.view(np.int64), "key": keys[rows].view(np.int64)})
+            sigs.append(sig)
+            sets.append(keys[rows])
+            held += len(sig)
+            if held >= DEALT:
+                yield _dealt(np.concatenate(sigs), np.concatenate(sets), buckets)
+                sigs, sets, held = [], [], 0
+        if held:
+            yield _dealt(np.concatenate(sigs), np.concatenate(sets), buckets)
     return run
 
 
 def _links_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every set to the first one of its signature, in rows sorted by signature."""
-    last, hub, probed = None, 0, False
+    """Link every set to the first one that probes the same signature.
+
+    Rows come bucket by bucket, probed signatures first.  Only these are remembered, each
+    once, so a signature of very many sets takes no more memory than another.
+    """
+    none = np.zeros(0, np.uint64)
+    last, known, hubs = None, none, none
     for batch in batches:
         if not batch.num_rows:
             continue
-        sig = batch["signature"].to_numpy()
-        key = batch["key"].to_numpy()
-        base = sig & ~1
-        starts = np.flatnonzero(np.r_[base[0] != last, base[1:] != base[:-1]])
-        hubs, on = key[starts], (sig[starts] & 1) == 0
-        if not len(starts) or starts[0]:
-            starts, hubs, on = np.r_[0, starts], np.r_[hub, hubs], np.r_[probed, on]
-        last, hub, probed = base[-1], hubs[-1], on[-1]
-        counts = np.diff(np.r_[starts, len(key)])
-        near, on = np.repeat(hubs, counts), np.repeat(on, counts)
-        on &= near != key
-        pairs = np.unique(np.stack([key[on], near[on]], 1), axis=0)
-        yield pa.record_batch({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
+        bucket, indexed = batch["bucket"].to_numpy(), batch["indexed"].to_numpy()
+        (sigs, bounds), (keys, _) = tx.unpack(batch["signatures"]), tx.unpack(batch["keys"])
+        starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (indexed[1:] != indexed[:-1])])
+        a, b = [none], [none]
+        for i, end in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
+            if bucket[i] != last:
+                last, known, hubs = bucket[i], none, none
+            sig, key = sigs[bounds[i]:bounds[end]], keys[bounds[i]:bounds[end]]
+            if not indexed[i]:
+                both = np.r_[hubs, key]
+                known, first = np.unique(np.r_[known, sig], return_index=True)
+                hubs = both[first]
+            if len(known):
+                at = np.minimum(np.searchsorted(known, sig), len(known) - 1)
+                linked = (known[at] == sig) & (hubs[at] != key)
+                a.append(key[linked])
+                b.append(hubs[at[linked]])
+        a, b = np.concatenate(a).view(np.int64), np.concatenate(b).view(np.int64)
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(a)]
+        yield pa.record_batch({"a": a[new], "b": b[new]})
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -300,22 +336,27 @@ def _element_counts(size: int):
     return run
 
 
+def _most_common(some: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each two rows of element counts, the sum of the smaller counts: two sets share no more elements."""
+    common = np.zeros((len(some), len(counts)), np.float32)
+    most = np.minimum(some.max(0), counts.max(0))
+    for least in range(1, int(most.max()) + 1):
+        columns = most >= least
+        common += (some[:, columns] >= least).astype(np.float32) @ (counts[:, columns] >= least).astype(np.float32).T
+    return common.astype(np.int64)
+
+
 def _possible(percent: int):
     """The sets that may be similar to an ``asked`` one of the same group, and these."""
     def run(table: pa.Table) -> pa.Table:
-        asked, n = table["asked"].to_numpy(), table["n"].to_numpy()
+        asked, n, key = table["asked"].to_numpy(), table["n"].to_numpy(), table["key"].to_numpy()
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, COUNTS)
-        own, found = np.flatnonzero(asked), np.zeros(len(n), bool)
-        columns = np.ascontiguousarray(counts.T)
+        own, found, full = np.flatnonzero(asked), np.zeros(len(n), bool), counts.max(1) == 255
         for start in range(0, len(own), BLOCK_SETS):
             some = own[start:start + BLOCK_SETS]
-            common = np.zeros((len(some), len(n)), np.uint32)
-            for column in columns:
-                common += np.minimum(column[some, None], column)
-            near = (100 + percent) * common.astype(np.int64) >= percent * (n[some, None] + n)
-            full = counts.max(1) == 255
+            near = (100 + percent) * _most_common(counts[some], counts) >= percent * (n[some, None] + n)
             near |= full[some, None] & full
-            near &= table["key"].to_numpy()[some, None] != table["key"].to_numpy()
+            near &= key[some, None] != key
             found |= near.any(0)
             found[some] |= near.any(1)
         return table.select(["key", "family", "block", "part"]).filter(pa.array(found))
@@ -401,8 +442,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5) -> D
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(tx.LAST_ID)).alias("doc_id"), "text")
     keys = write_once(docs.mapInArrow(_keys(shingle), "doc_id long, n_shingles long, key long"), "set-keys")
-    rows = docs.mapInArrow(_signature_rows(shingle, percent, commonness(docs, shingle)), "signature long, key long")
-    shared = (rows.repartition(F.shiftright("signature", 1)).sortWithinPartitions("signature", "key")
+    buckets = 1 + (keys.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
+    rows = docs.mapInArrow(_signature_rows(shingle, percent, commonness(docs, shingle), buckets),
+                           "bucket long, indexed long, signatures binary, keys binary")
+    shared = (rows.repartition("bucket").sortWithinPartitions("bucket", "indexed")
               .mapInArrow(_links_to_first, "a long, b long"))
     families = components(shared)
     sets = write_once(_in_blocks(keys, families, percent), "families")

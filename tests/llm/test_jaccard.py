@@ -94,3 +94,40 @@ def test_every_similar_pair_shares_a_probed_signature():
             one, two = set(sig[row == 0].tolist()), set(sig[row == 1].tolist())
             probed = {s & ~1 for s in one | two if not s & 1}
             assert {s & ~1 for s in one} & {s & ~1 for s in two} & probed
+
+
+def test_signatures_travel_in_few_rows():
+    """A task hands on two rows for each bucket, not one for each signature."""
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(40)]
+    common = np.zeros(jaccard.COUNTERS, np.uint8)
+    dealt = list(jaccard._signature_rows(4, 85, common, 3)(iter([pa.record_batch({"text": texts})])))
+    assert sorted(zip(dealt[0]["bucket"].to_pylist(), dealt[0]["indexed"].to_pylist())) == [(b, i) for b in range(3) for i in (0, 1)]
+    assert len(dealt) == 1
+
+
+def test_all_sets_of_a_signature_meet_its_first_prober():
+    """Links span batches; a signature that nobody probes links nothing, nor does one of another bucket."""
+    import numpy as np
+    import pyarrow as pa
+
+    def row(bucket, indexed, pairs):
+        sig, key = np.array(pairs, np.uint64).T
+        bounds = np.array([0, len(pairs)])
+        return pa.record_batch({"bucket": [bucket], "indexed": [indexed], "signatures": jaccard.tx.pack(sig, bounds),
+                                "keys": jaccard.tx.pack(key, bounds)})
+
+    rows = [row(0, 0, [(5, 1), (6, 2)]), row(0, 0, [(5, 3)]), row(0, 1, [(5, 4), (7, 4), (7, 8), (6, 2)]), row(1, 1, [(5, 9), (6, 9)])]
+    links = [pair for out in jaccard._links_to_first(iter(rows)) for pair in zip(out["a"].to_pylist(), out["b"].to_pylist())]
+    assert links == [(3, 1), (4, 1)]
+
+
+def test_most_common_elements_are_the_sum_of_smaller_counts():
+    import numpy as np
+
+    counts = np.random.default_rng(2).poisson(1.5, (30, jaccard.COUNTS)).astype(np.uint8)
+    expected = np.minimum(counts[:7, None], counts).sum(2)
+    assert (jaccard._most_common(counts[:7], counts) == expected).all()
