@@ -50,6 +50,7 @@ class PieceEncoder(Encoder):
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
+        self.widths = None
         self.forget()
 
     def chunks(self, texts: tx.Texts) -> tx.Words:

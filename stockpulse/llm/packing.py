@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ QUERY_TOKENS = 24
 COMMON = 0.1
 #: Chunks whose tokens a worker remembers.
 REMEMBERED = 1_000_000
+#: Bytes of chunks that are encoded as one text.
+JOINED = 4096
 K1, B = 1.2, 0.75
 END = 0
 
@@ -69,6 +72,10 @@ class Encoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes of each token, as byte-level BPE writes every byte as one character; None if chunks can't be joined.
+        self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
 
     def forget(self) -> None:
@@ -82,7 +89,31 @@ class Encoder:
 
     def fresh(self, some: list[str]) -> list[list[int]]:
         """The token ids of chunks that weren't seen before."""
-        return [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    def encode_chunks(self, texts: tx.Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of chunks, and how many each has.
+
+        Chunks are joined, as one call for each costs more than its tokens.  Where a text
+        begins or ends, there may be no break that keeps two chunks apart.
+        """
+        bounds = np.r_[0, np.cumsum(ends - starts)]
+        raw = texts.bytes[tx.ranges(starts, ends - starts)].tobytes()
+
+        def encoded(cuts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+            found = self.fresh([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])])
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found])
+
+        if self.widths is not None:
+            edge = np.zeros(len(texts.bytes) + 1, bool)
+            edge[texts.bounds] = True
+            apart = edge[starts[1:]] | edge[ends[:-1]] | (np.diff(bounds[:-1] // JOINED) > 0)
+            ids, _ = encoded([0, *bounds[1:-1][apart].tolist(), len(raw)])
+            after = np.r_[0, np.cumsum(self.widths[ids])]
+            at = np.searchsorted(after, bounds)
+            if after[-1] == len(raw) and (after[at] == bounds).all():
+                return ids, np.diff(at)
+        return encoded(bounds.tolist())
 
     def encode(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, each text's with ``END`` after them, and the texts' bounds."""
@@ -100,11 +131,8 @@ class Encoder:
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
-            raw = texts.bytes.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            found = self.fresh([raw[a:b].decode() for a, b in spans])
-            sizes = np.array([len(ids) for ids in found])
-            self.ids = [np.concatenate([*self.ids, np.array([i for ids in found for i in ids], np.uint32)])]
+            ids, sizes = self.encode_chunks(texts, words.starts[first[new]], words.ends[first[new]])
+            self.ids = [np.concatenate([*self.ids, ids])]
             self.keys = np.insert(self.keys, at[new], keys[new])
             self.starts = np.insert(self.starts, at[new], self.held + np.cumsum(sizes) - sizes)
             self.sizes = np.insert(self.sizes, at[new], sizes)

@@ -80,3 +80,17 @@ def test_related_documents_meet_across_partitions(spark):
 
 def test_no_rows(spark):
     assert packing.packed(spark.createDataFrame([], SCHEMA), packing.default_tokenizer()).collect() == []
+
+
+def test_new_chunks_are_encoded_together(monkeypatch):
+    """Many words need few calls, and texts that end in blanks or start without one keep their own tokens."""
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    texts = ["alpha  ", " beta", "gamma\n", "\ndelta", "don", "'t", "  ", "é ", " é", "12", "34 "]
+    texts += [" ".join(f"word{i}" for i in range(2000))]
+    plain = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    asked, fresh = [], encoder.fresh
+    monkeypatch.setattr(encoder, "fresh", lambda some: asked.extend(some) or fresh(some))
+    tokens, bounds = encoder.tokens(Texts(pa.array(texts)))
+    assert [tokens[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == plain
+    assert len(asked) < 50
