@@ -16,6 +16,8 @@ lines of a hot item.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from stockpulse.functions import columns as C
 from stockpulse.operators import flatten
 
 AMOUNT = "decimal(38,6)"
+#: Quantities that a task sorts, so that its memory doesn't grow with the input.
+TASK_ROWS = 400_000
 
 
 def _zero() -> Column:
@@ -40,6 +44,12 @@ def item_quantities(documents: DataFrame) -> DataFrame:
     return usable.groupBy("item_id", "day", "document_id").agg(F.sum("quantity").cast(AMOUNT).alias("quantity"))
 
 
+def _tasks(orders: DataFrame, shipments: DataFrame) -> int:
+    """The number of tasks over which the quantities are dealt."""
+    number = orders.count() + shipments.count()
+    return max(orders.sparkSession.sparkContext.defaultParallelism, math.ceil(number / TASK_ROWS))
+
+
 def day_levels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per item and day, where the day's orders and shipments begin and end.
 
@@ -49,7 +59,9 @@ def day_levels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """
     sides = (orders.select("item_id", "day", F.col("quantity").alias("o"), _zero().alias("s"))
              .unionByName(shipments.select("item_id", "day", _zero().alias("o"), F.col("quantity").alias("s"))))
-    days = sides.groupBy("item_id", "day").agg(F.sum("o").cast(AMOUNT).alias("o"), F.sum("s").cast(AMOUNT).alias("s"))
+    tasks = _tasks(orders, shipments)
+    days = sides.repartition(tasks, "item_id", "day").groupBy("item_id", "day").agg(
+        F.sum("o").cast(AMOUNT).alias("o"), F.sum("s").cast(AMOUNT).alias("s")).repartition(tasks, "item_id")
     by_day = Window.partitionBy("item_id").orderBy("day")
     so_far, before = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(Window.unboundedPreceding, -1)
     totals = days.select("item_id", "day", "o", "s", F.sum("o").over(so_far).cast(AMOUNT).alias("ordered"),
@@ -93,14 +105,18 @@ def allocate(orders: DataFrame, shipments: DataFrame, days: DataFrame) -> DataFr
     shipment.  ``orders`` and ``shipments`` come from ``item_quantities``, ``days``
     from ``day_levels`` over both.
     """
+    tasks = _tasks(orders, shipments)
     day_ends = days.where("ordered > ordered_from").select(
-        "item_id", F.col("ordered").alias("end"), F.col("day").alias("wanted"), F.lit(None).cast("date").alias("given")
+        "item_id", F.col("ordered").alias("end"), F.struct("day", "ordered_from").alias("wanted"),
+        F.lit(None).cast("date").alias("given")
     ).unionByName(days.where("filled > filled_from").select(
-        "item_id", F.col("filled").alias("end"), F.lit(None).cast("date").alias("wanted"), F.col("day").alias("given")))
-    day_pairs = _stretches(day_ends, ["item_id"], _zero()).where("given is not null").select(
-        "item_id", F.col("given").alias("day"), F.col("wanted").alias("order_day"), "start", "end")
+        "item_id", F.col("filled").alias("end"), F.lit(None).cast(f"struct<day:date,ordered_from:{AMOUNT}>").alias("wanted"),
+        F.col("day").alias("given")))
+    day_pairs = _stretches(day_ends.repartition(tasks, "item_id"), ["item_id"], _zero()).where(
+        "given is not null and wanted is not null").select(
+        "item_id", F.col("given").alias("day"), F.col("wanted.day").alias("order_day"), "wanted.ordered_from", "start", "end")
 
-    sent = _placed(shipments, days)
+    sent = _placed(shipments.repartition(tasks, "item_id", "day"), days)
     place = F.col("shipped_from") + F.col("shift") + F.col("upto")
     sent = sent.select(
         "item_id", "day", "document_id", "quantity",
@@ -112,16 +128,15 @@ def allocate(orders: DataFrame, shipments: DataFrame, days: DataFrame) -> DataFr
         (F.col("quantity") - (F.col("until") - F.col("since"))).cast(AMOUNT).alias("quantity"))
 
     shipment = F.struct(F.col("document_id").alias("id"), F.col("day").alias("day"))
-    wanted = _placed(orders, days).select(
+    wanted = _placed(orders.repartition(tasks, "item_id", "day"), days).select(
         "item_id", F.col("day").alias("order_day"), "ordered_from",
         (F.col("ordered_from") + F.col("upto")).cast(AMOUNT).alias("end"), F.col("document_id").alias("wanted"),
         F.lit(None).cast("struct<id:bigint,day:date>").alias("given"))
     # a shipment that reaches into several order days ends once in each of them
     given = sent.where("until > since").join(day_pairs, ["item_id", "day"]).where("until > start and since < end").select(
-        "item_id", "order_day", F.least("until", "end").alias("end"), F.lit(None).cast("long").alias("wanted"),
+        "item_id", "order_day", "ordered_from", F.least("until", "end").alias("end"), F.lit(None).cast("long").alias("wanted"),
         shipment.alias("given"))
-    starts = days.select("item_id", F.col("day").alias("order_day"), "ordered_from")
-    ends = wanted.unionByName(given.join(starts, ["item_id", "order_day"]))
+    ends = wanted.unionByName(given).repartition(tasks, "item_id", "order_day")
     filled = _stretches(ends, ["item_id", "order_day", "ordered_from"], F.col("ordered_from")).select(
         "item_id", F.col("wanted").alias("order_id"), F.col("given.id").alias("shipment_id"),
         F.col("order_day").alias("order_date"), F.col("given.day").alias("shipment_date"),

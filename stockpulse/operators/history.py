@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from stockpulse.functions import columns as C
 from stockpulse.sources.landed import DOCUMENT_KEY
 
+#: Documents whose versions a task compares, so that its memory doesn't grow with the input.
+TASK_DOCUMENTS = 150_000
+
 
 def category_changes(sweeps: DataFrame) -> DataFrame:
     """One row per landed item document whose category differs from the item's document before it.
@@ -46,8 +50,9 @@ def latest_versions(documents: DataFrame) -> DataFrame:
     Copies of the chosen row stay; rows without an ``id`` drop out.  All versions of a document meet
     in one task, in a single shuffle of the columns that the caller reads.
     """
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(documents.count() / TASK_DOCUMENTS))
     place = F.struct("fetched_at", F.coalesce(F.col("archived") == "yes", F.lit(False)).alias("late"), *DOCUMENT_KEY)
-    last = documents.where("id is not null").withColumn("last", F.max(place).over(Window.partitionBy("id")))
+    last = documents.where("id is not null").repartition(tasks, "id").withColumn("last", F.max(place).over(Window.partitionBy("id")))
     return last.where(reduce(and_, [F.col(c) == F.col(f"last.{c}") for c in DOCUMENT_KEY])).drop("last")
 
 

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tests.landing import FETCHED, item_line, landing, page_log_row
-from stockpulse.operators import allocation, baskets, profile, refetch
+from stockpulse.operators import allocation, baskets, history, profile, refetch
 from stockpulse.plans import planning
 from stockpulse.sources import landed, schemas
 
@@ -64,6 +64,18 @@ def test_early_shipment_is_surplus_and_fills_no_later_order(spark):
     assert allocated(spark, [], []) == {}
 
 
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "TASK_ROWS", 10)
+    monkeypatch.setattr(history, "TASK_DOCUMENTS", 10)
+    sides = [spark.createDataFrame([(i, DAY, first + i, Decimal(1)) for i in range(400)], QUANTITIES) for first in (1000, 5000)]
+    days = allocation.day_levels(*sides)
+    documents = spark.createDataFrame([(i, FETCHED, "no", 1, 1, i) for i in range(400)],
+                                      "id long, fetched_at timestamp, archived string, pass_id long, start long, pos int")
+    # a task holds about 10 rows, far fewer than with one task for each core
+    for rows in (days, allocation.allocate(*sides, days), history.latest_versions(documents)):
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 25
+
+
 def test_quantities_leave_unusable_lines_out(spark):
     def document(number, date, lines, pos):
         row = {"id": number, "date": date, "lines": lines, **landing(1, "no", 1, pos)}
