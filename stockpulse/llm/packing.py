@@ -70,6 +70,8 @@ class Encoder:
     """Token ids of texts, with those of chunks seen before kept by hash."""
 
     def __init__(self, tokenizer: str):
+        # a task has one core, and a pool of threads in each costs more than it saves
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()

@@ -32,6 +32,18 @@ def test_chunks_encode_as_the_whole_text(plain):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain(t) + [0] for t in texts]
 
 
+def test_a_task_encodes_on_its_own_core(monkeypatch):
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        tokenizer = file.read()
+    # set first, so that the variable is put back after the test
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    packing.Encoder(tokenizer)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "true"  # a user's own choice stays
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    packing.Encoder(tokenizer)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_every_token_has_one_place(spark, monkeypatch, plain):
     monkeypatch.setattr(packing, "SHARD_DOCS", 50)
     rows = documents(4, 60)
